@@ -68,6 +68,13 @@ ENTITY = _struct(("id", StringType()), ("trip_update", TRIP_UPDATE), ("vehicle",
 # One landed snapshot document, as polled.
 SNAPSHOT = _struct(("header", HEADER), ("entity", ArrayType(ENTITY, True)))
 
+# A snapshot document that also carries its own identity, as appended in
+# batches; the identity is otherwise taken from the landed path.
+SNAPSHOT_RECORD = StructType(
+    SNAPSHOT.fields
+    + [StructField("feed_type", StringType(), True), StructField("run_timestamp", LongType(), True)]
+)
+
 FEED_FILES = _struct(
     ("file_path", StringType()),
     ("feed_type", StringType()),
@@ -163,6 +170,7 @@ __all__ = [
     "LIVE_STOP_TIME_UPDATE",
     "ROUTE_SCORES",
     "SNAPSHOT",
+    "SNAPSHOT_RECORD",
     "STAGE_COUNTS",
     "STOP_EVENTS",
     "STOP_SCORES",

@@ -45,13 +45,17 @@ def with_path_fields(df: DataFrame, path: Column) -> DataFrame:
     )
 
 
-def read_snapshots(spark: SparkSession, path: str, feed_type: str | None = None, schema=schemas.SNAPSHOT) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, path: str, feed_type: str | None = None, schema=schemas.SNAPSHOT_RECORD
+) -> DataFrame:
     """Reads landed JSON snapshot documents with a declared schema.
 
     Returns ``feed_type, poll_time, source_file, header, entity``, one row per
-    document. Both the partitioned layout written by ``land_snapshots`` and the
-    flat ``<feed_type>/<poll_time>.json`` layout are understood; ``source_file``
-    is the document's canonical name, whichever layout it was read from."""
+    document. Understood layouts: one document per poll, partitioned
+    (``land_snapshots``) or flat (``<feed_type>/<poll_time>.json``), and
+    appended batches whose documents carry ``feed_type`` and ``run_timestamp``
+    (``append_snapshots``). ``source_file`` is the document's canonical name,
+    whichever layout it was read from."""
     docs = (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
@@ -62,8 +66,19 @@ def read_snapshots(spark: SparkSession, path: str, feed_type: str | None = None,
 
 
 def snapshot_rows(docs: DataFrame, feed_type: str | None = None) -> DataFrame:
-    """Tags raw documents (batch or stream) with their path fields."""
+    """Tags raw documents (batch or stream) with their identity: the fields
+    they carry, else those of their landed path."""
+    names = set(docs.columns)
+    if {"feed_type", "run_timestamp"} <= names:
+        docs = docs.withColumnRenamed("feed_type", "_own_type").withColumnRenamed("run_timestamp", "_own_poll")
+    else:
+        docs = docs.withColumn("_own_type", F.lit(None).cast("string")).withColumn("_own_poll", F.lit(None).cast("bigint"))
     tagged = with_path_fields(docs, F.col("_metadata.file_path"))
+    tagged = (
+        tagged.withColumn("feed_type", F.coalesce("_own_type", "feed_type"))
+        .withColumn("poll_time", F.coalesce("_own_poll", "poll_time"))
+        .withColumn("source_file", snapshot_name(F.col("feed_type"), F.col("poll_time")))
+    )
     if feed_type is not None:
         tagged = tagged.filter(F.col("feed_type") == feed_type)
     return tagged.select("feed_type", "poll_time", "source_file", "header", "entity")
