@@ -23,6 +23,12 @@ SELECT f.header.timestamp AS feed_timestamp, v.entity.id AS entity_id, v.entity.
 FROM rt_vehicle_positions v LEFT JOIN rt_feed_files f ON v.file_path = f.file_path
 """
 
+BRONZE_TRIP_UPDATES_SQL = """
+SELECT f.header.timestamp AS feed_timestamp, t.entity.id AS entity_id, t.entity.trip_update AS trip_update,
+  t.file_path AS source_file
+FROM rt_trip_updates t LEFT JOIN rt_feed_files f ON t.file_path = f.file_path
+"""
+
 STOP_OBSERVATIONS_SQL = f"""
 WITH b AS (
   SELECT f.header.timestamp AS ts_text, t.entity.trip_update.trip AS trip,
