@@ -32,13 +32,26 @@ def local_weekday(epoch: Column, tz: str) -> Column:
     return F.pmod(days + 4, F.lit(7)).cast("int")
 
 
-def hour_bucket_of_hour(hour: Column) -> Column:
-    """Maps an hour of day to its bucket; NULL and out-of-bucket hours give night."""
-    expr = None
+def _bucket_of(hour: int) -> str:
     for name, start, end in HOUR_BUCKETS:
-        cond = (hour >= start) & (hour < end)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(NIGHT))
+        if start <= hour < end:
+            return name
+    return NIGHT
+
+
+# Bucket of each hour 0-23, derived from HOUR_BUCKETS.
+_BUCKET_BY_HOUR = [_bucket_of(h) for h in range(24)]
+_DAY_TYPE_BY_WEEKDAY = ["sunday", "weekday", "weekday", "weekday", "weekday", "weekday", "saturday"]
+
+
+def hour_bucket_of_hour(hour: Column) -> Column:
+    """Maps an hour of day to its bucket; NULL and out-of-bucket hours give night.
+
+    A single array lookup references ``hour`` once, so when a filter on the
+    bucket is pushed below the projection that computes it, the (possibly
+    long) expression behind ``hour`` is evaluated once per row."""
+    table = F.array(*[F.lit(b) for b in _BUCKET_BY_HOUR])
+    return F.coalesce(F.get(table, hour), F.lit(NIGHT))
 
 
 def hour_bucket(epoch: Column, tz: str = "UTC") -> Column:
@@ -57,12 +70,8 @@ def day_type_from_flags(saturday: Column, sunday: Column) -> Column:
 
 def local_day_type(epoch: Column, tz: str) -> Column:
     """Day type from the real local weekday, as the live views use."""
-    weekday = local_weekday(epoch, tz)
-    return (
-        F.when(weekday == 6, F.lit("saturday"))
-        .when(weekday == 0, F.lit("sunday"))
-        .otherwise(F.lit("weekday"))
-    )
+    table = F.array(*[F.lit(d) for d in _DAY_TYPE_BY_WEEKDAY])
+    return F.coalesce(F.get(table, local_weekday(epoch, tz)), F.lit("weekday"))
 
 
 def with_local_bucket(df, col: str, tz: str = "Europe/Dublin", prefix: str = ""):
