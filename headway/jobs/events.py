@@ -89,6 +89,7 @@ def stop_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations_of(bronze_trip_updates(spark, tables_dir))
 
 
-def silver_stop_events(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
-    """The cleaned stop-event table against the newest timetable."""
-    return stop_events(bronze_trip_updates(spark, tables_dir), newest_timetable(spark, tables_dir), tz)
+def silver_stop_events(spark: SparkSession, tables_dir: str, tz: str = "UTC", timetable=None) -> DataFrame:
+    """The cleaned stop-event table against the newest timetable (or the one given)."""
+    timetable = timetable or newest_timetable(spark, tables_dir)
+    return stop_events(bronze_trip_updates(spark, tables_dir), timetable, tz)

@@ -61,5 +61,5 @@ def gold_route_reliability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 
 def gold_stop_reliability(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stop reliability per day type and hour bucket, with stop names and positions."""
-    stops = newest_timetable(spark, tables_dir).stops()
-    return stop_reliability(silver_stop_events(spark, tables_dir), stops, as_of)
+    timetable = newest_timetable(spark, tables_dir)
+    return stop_reliability(silver_stop_events(spark, tables_dir, timetable=timetable), timetable.stops(), as_of)
