@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # White space next to a space: only there may a space belong to the word before it.
 _GAP = re.compile(r"\s \s| \s|\s |^ | $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Pieces and token pairs whose result a worker remembers before it starts afresh.
+# Words of one generation, and token pairs, whose result a worker remembers.
 REMEMBERED = 400_000
 
 
@@ -73,8 +74,8 @@ class BytePairVocabulary:
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         self.adjacent: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.newest: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts of a token at its left (1) or right (2) edge from a single
@@ -90,72 +91,76 @@ class BytePairVocabulary:
         """Whether merging leaves these two tokens next to each other: at no
         time do the parts at their seam merge before either part's own merge.
         Of equal merges the one further left goes first."""
-        known = self.adjacent.get((left, right))
-        if known is None:
-            before, after = self._edge(left, 2), self._edge(right, 1)
-            i = j = 0
-            known = True
-            while known:
-                (one, one_ends), (other, other_ends) = before[i], after[j]
-                across = self.rank.get((one, other))
-                if across is not None and across < one_ends and across <= other_ends:
-                    known = False
-                elif one_ends == other_ends == float("inf"):
-                    break
-                elif one_ends <= other_ends:
-                    i += 1
-                else:
-                    j += 1
-            if len(self.adjacent) >= REMEMBERED:
-                self.adjacent.clear()
-            self.adjacent[left, right] = known
-        return known
+        before, after = self._edge(left, 2), self._edge(right, 1)
+        i = j = 0
+        apart = True
+        while apart:
+            (one, one_ends), (other, other_ends) = before[i], after[j]
+            across = self.rank.get((one, other))
+            if across is not None and across < one_ends and across <= other_ends:
+                apart = False
+            elif one_ends == other_ends == float("inf"):
+                break
+            elif one_ends <= other_ends:
+                i += 1
+            else:
+                j += 1
+        if len(self.adjacent) >= REMEMBERED:
+            self.adjacent.clear()
+        self.adjacent[left, right] = apart
+        return apart
 
     def _encode_piece(self, piece: str) -> bytes:
-        letters = "".join([self.letters[byte] for byte in piece.encode()])
-        last: list[int] = [-1] * len(letters)
-        begins = [0] * len(letters)
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", self.letters[32])
+        else:
+            letters = "".join([self.letters[byte] for byte in piece.encode()])
+        adjacent, last, begins, done = self.adjacent, [], [], -1
         # The automaton lists the longest token at an end first.
         for end, (length, token) in self.matches.iter(letters):
-            if last[end] < 0:
-                start = end - length + 1
-                if start == 0 or self.stay_apart(last[start - 1], token):
-                    last[end], begins[end] = token, start
-        found, end = [], len(letters) - 1
-        while end >= 0:
-            found.append(last[end])
-            end = begins[end] - 1
-        return np.array(found[::-1], dtype=np.int32).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
+            if end == done:
+                continue
+            start = end - length + 1
+            if start:
+                before = last[start - 1]
+                apart = adjacent.get((before, token))
+                if apart is None:
+                    apart = self.stay_apart(before, token)
+                if not apart:
+                    continue
+            last.append(token)
+            begins.append(start)
+            done = end
         found = []
-        for piece in self.split.findall(word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self._encode_piece(piece)
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                if len(piece) < 64:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        return b"".join(found)
-
-    def _encode_plain(self, text: str) -> Iterator[bytes]:
+        while done >= 0:
+            found.append(last[done])
+            done = begins[done] - 1
+        found.reverse()
+        return array("i", found).tobytes()
+
+    def _recall(self, word: str) -> bytes:
+        """Ids of a word or piece that is not among the newest ones: from the
+        older generation, or encoded now."""
+        ids = self.older.get(word)
+        if ids is None:
+            pieces = self.split.findall(word)
+            if len(pieces) == 1:
+                ids = self._encode_piece(word)
+            else:
+                ids = b"".join([self.newest.get(piece) or self._recall(piece) for piece in pieces])
+        if len(word) < 64:
+            if len(self.newest) >= REMEMBERED:
+                self.older, self.newest = self.newest, {}
+            self.newest[word] = ids
+        return ids
+
+    def _encode_plain(self, text: str) -> list[bytes]:
         """A space between two other characters always begins a new piece, so
         the text is cut there and each distinct word is split only once."""
         words = _LONE_SPACE.split(text) if _GAP.search(text) else text.split(" ")
-        known = self.words
-        for place, word in enumerate(words):
-            if place:
-                word = " " + word
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode_word(word)
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(word) < 64:
-                    known[word] = ids
-            yield ids
+        words[1:] = [" " + word for word in words[1:]]
+        newest, recall = self.newest, self._recall
+        return [newest.get(word) or recall(word) for word in words if word]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; strings of special tokens give their id."""
