@@ -17,7 +17,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -31,7 +30,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _GAP = re.compile(r"\s \s| \s|\s |^ | $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Words of one generation, and token pairs, whose result a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -43,20 +42,64 @@ def byte_letters() -> list[str]:
     return [letters[byte] for byte in range(256)]
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token of a byte-level vocabulary file, special tokens
+    included."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    found = {number: bytes(map(byte_of.__getitem__, token)) for token, number in stored["model"]["vocab"].items()}
+    return found | {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+
+
+def decode(ids: list[int], bytes_of: dict[int, bytes]) -> str:
+    """The text of token ids, special tokens included; bytes that are not
+    UTF-8 become replacement characters, ids outside the vocabulary nothing."""
+    return b"".join([bytes_of.get(number, b"") for number in ids]).decode("utf-8", errors="replace")
+
+
+class SuffixMatches:
+    """An automaton over bytes that knows, after each byte, which tokens end
+    there. State 0 is the start."""
+
+    def __init__(self, tokens: dict[bytes, int]):
+        self.steps: list[dict[int, int]] = [{}]
+        self.ending: list[tuple[tuple[int, int], ...]] = [()]
+        for token, number in tokens.items():
+            state = 0
+            for byte in token:
+                following = self.steps[state].get(byte)
+                if following is None:
+                    following = self.steps[state][byte] = len(self.steps)
+                    self.steps.append({})
+                    self.ending.append(())
+                state = following
+            self.ending[state] = ((len(token), number),)
+        # The state of the longest proper suffix, in order of length.
+        self.shorter = [0] * len(self.steps)
+        waiting = list(self.steps[0].values())
+        for state in waiting:
+            self.ending[state] += self.ending[self.shorter[state]]
+            for byte, following in list(self.steps[state].items()):
+                self.shorter[following] = self.step(self.shorter[state], byte)
+                waiting.append(following)
+
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte."""
+        while (following := self.steps[state].get(byte)) is None and state:
+            state = self.shorter[state]
+        return following or 0
+
+
 class BytePairVocabulary:
-    """A byte-level vocabulary file of the tokenizers library."""
+    """A byte-level vocabulary file of the tokenizers library, for encoding."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         ids = stored["model"]["vocab"]
-        self.letters = byte_letters()
-        byte_of = {letter: byte for byte, letter in enumerate(self.letters)}
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
-        self.bytes_of: dict[int, bytes] = {
-            number: bytes(byte_of[letter] for letter in token) for token, number in ids.items()
-        }
-        self.bytes_of |= {number: token.encode() for token, number in self.special.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(stored["model"]["merges"]):
@@ -64,12 +107,8 @@ class BytePairVocabulary:
             pair = ids[left], ids[right]
             self.rank[pair] = rank
             self.parts.setdefault(ids[left + right], (rank, *pair))
-        self.single = [ids[letter] for letter in self.letters]
-        self.matches = ahocorasick.Automaton()
-        for token, number in ids.items():
-            if len(token) == 1 or number in self.parts:
-                self.matches.add_word(token, (len(token), number))
-        self.matches.make_automaton()
+        usable = {token: number for number, token in token_bytes(path).items() if len(token) == 1 or number in self.parts}
+        self.matches = SuffixMatches(usable)
         self.split = regex.compile(SPLIT_PATTERN)
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
@@ -111,30 +150,29 @@ class BytePairVocabulary:
         return apart
 
     def _encode_piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():
-            letters = piece.replace(" ", self.letters[32])
-        else:
-            letters = "".join([self.letters[byte] for byte in piece.encode()])
-        adjacent, last, begins, done = self.adjacent, [], [], -1
-        # The automaton lists the longest token at an end first.
-        for end, (length, token) in self.matches.iter(letters):
-            if end == done:
-                continue
-            start = end - length + 1
-            if start:
-                before = last[start - 1]
-                apart = adjacent.get((before, token))
-                if apart is None:
-                    apart = self.stay_apart(before, token)
-                if not apart:
-                    continue
-            last.append(token)
-            begins.append(start)
-            done = end
-        found = []
-        while done >= 0:
-            found.append(last[done])
-            done = begins[done] - 1
+        steps, ending, adjacent = self.matches.steps, self.matches.ending, self.adjacent
+        last, begins, state = [], [], 0
+        for end, byte in enumerate(piece.encode()):
+            following = steps[state].get(byte)
+            if following is None:  # remembered from now on
+                following = steps[state][byte] = self.matches.step(state, byte)
+            state = following
+            for length, token in ending[state]:
+                start = end + 1 - length
+                if start:
+                    before = last[start - 1]
+                    apart = adjacent.get((before, token))
+                    if apart is None:
+                        apart = self.stay_apart(before, token)
+                    if not apart:
+                        continue
+                last.append(token)
+                begins.append(start)
+                break
+        found, end = [], len(last) - 1
+        while end >= 0:
+            found.append(last[end])
+            end = begins[end] - 1
         found.reverse()
         return array("i", found).tobytes()
 
@@ -175,11 +213,6 @@ class BytePairVocabulary:
                 found += self._encode_plain(part)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids, special tokens included; bytes that are not
-        UTF-8 become replacement characters, ids outside the vocabulary nothing."""
-        return b"".join([self.bytes_of.get(number, b"") for number in ids]).decode("utf-8", errors="replace")
-
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> BytePairVocabulary:
@@ -196,6 +229,13 @@ def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBa
     return pa.record_batch([*(batch.column(one) for one in names), values], names=[*names, name])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less output is held at once."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids_col``
     (``array<int>``; a column of that name is replaced). A NULL or empty text
@@ -203,7 +243,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(vocabulary_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [words.encode(text.as_py() or "") for text in batch.column(text_col)]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, dtype=np.int32)
@@ -217,9 +257,9 @@ def decode_ids(docs: DataFrame, vocabulary_path: str, ids_col: str = "ids", text
     of that name is replaced). NULL and empty lists give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(vocabulary_path)
-        for batch in batches:
-            texts = [words.decode(ids.as_py() or []) for ids in batch.column(ids_col)]
+        bytes_of = token_bytes(vocabulary_path)
+        for batch in small_batches(batches):
+            texts = [decode(ids.as_py() or [], bytes_of) for ids in batch.column(ids_col)]
             yield _replaced(batch, text_col, pa.array(texts, pa.string()))
 
     return docs.mapInArrow(run, _with_column(docs, text_col, T.StringType()))
