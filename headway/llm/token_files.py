@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.steps import settle
-from headway.llm.tokens import WordMemory, grouped_values
+from headway.llm.tokens import grouped_values, word_memory
 
 # Bytes of four tokens, for every control byte.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)])
@@ -49,11 +49,13 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
+def token_ids(encoded) -> bytes:
+    return array("I", encoded.ids).tobytes() if encoded is not None else b""
+
+
 def _encoded(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(
-            tokenizer_path, lambda encoded: array("I", encoded.ids).tobytes() if encoded is not None else b""
-        )
+        memory = word_memory(tokenizer_path, token_ids)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             texts = grouped_values(batch.column(1), memory, b"".join)

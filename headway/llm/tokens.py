@@ -75,6 +75,16 @@ class WordMemory:
             yield list(map(find, words))
 
 
+@lru_cache(maxsize=2)
+def word_memory(path: str, told: Callable) -> WordMemory:
+    """A worker's memory for one vocabulary, kept from task to task."""
+    return WordMemory(path, told)
+
+
+def token_count(encoded) -> int:
+    return len(encoded) if encoded is not None else 0
+
+
 def grouped_values(texts: pa.Array, memory: WordMemory, joined: Callable) -> list:
     """``joined`` of the word values of every text. NULL counts as empty."""
     results: list = []
@@ -111,7 +121,7 @@ def count_tokens(
     drops or splits at white space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(tokenizer_path, lambda encoded: len(encoded) if encoded is not None else 0)
+        memory = word_memory(tokenizer_path, token_count)
         for batch in batches:
             counts = [sum(parts) for parts in grouped_values(batch.column(2), memory, sum)]
             yield pa.record_batch(
