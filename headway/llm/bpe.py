@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _GAP = re.compile(r"\s \s| \s|\s |^ | $")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Words of one generation, and token pairs, whose result a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 
 
 def byte_letters() -> list[str]:
@@ -144,7 +144,7 @@ class BytePairVocabulary:
                 i += 1
             else:
                 j += 1
-        if len(self.adjacent) >= REMEMBERED:
+        if len(self.adjacent) >= 2 * REMEMBERED:
             self.adjacent.clear()
         self.adjacent[left, right] = apart
         return apart
