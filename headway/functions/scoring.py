@@ -62,7 +62,7 @@ def avg_delay_minutes(n: str = "n", s: str = "s") -> Column:
 
 
 def delay_stddev_minutes(n: str = "n", s: str = "s", q: str = "q") -> Column:
-    deviation = f"sqrt(CAST({_spread(n, s, q)} AS DOUBLE) / CAST({n} * ({n} - 1) AS DOUBLE))"
+    deviation = f"sqrt(CAST({_spread(n, s, q)} AS DOUBLE) / CAST({_pairs(n)} AS DOUBLE))"
     return F.expr(f"CASE WHEN {n} > 1 THEN floor({deviation} / 60 * 100 + 0.5) / 100 END")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def integer_text(col: Column, dtype: str = "bigint") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HMS = r"^[0-9]+:[0-9]+:[0-9]+$"
+_HMS = r"^[0-9]+:[0-9]+:[0-9]+\z"
 
 
 def timetable_seconds(col: Column) -> Column:
@@ -24,7 +24,7 @@ def timetable_seconds(col: Column) -> Column:
 def service_day_start(service_date: Column, tz: str = "UTC") -> Column:
     """Epoch second of midnight in ``tz`` on a ``yyyyMMdd`` service date;
     NULL unless the text is exactly eight digits forming a real date."""
-    day = F.when(service_date.rlike(r"^[0-9]{8}$"), F.try_to_date(service_date, "yyyyMMdd"))
+    day = F.when(service_date.rlike(r"^[0-9]{8}\z"), F.try_to_date(service_date, "yyyyMMdd"))
     midnight_utc = F.unix_date(day).cast("bigint") * 86400
     if tz.upper() in ("UTC", "Z", "+00:00", "GMT"):
         return midnight_utc

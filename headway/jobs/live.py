@@ -3,6 +3,8 @@ plus per-file feed summaries and local time buckets of poll instants."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,8 +185,8 @@ def _newest_entities(tables: LandedTables, feed_type: str):
 def _feed_time(newest, now: int) -> int:
     """The newest file's header time, or ``now`` when it is missing or not positive."""
     text = newest["header"]["timestamp"] if newest is not None and newest["header"] is not None else None
-    value = int(text) if text is not None and text.lstrip("+-").isdigit() and text.isascii() else None
-    return value if value is not None and value > 0 else int(now)
+    value = int(text) if text is not None and re.fullmatch("[+-]?[0-9]{1,19}", text) else 0
+    return value if 0 < value < 1 << 63 else int(now)
 
 
 def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.operators.joins import bounded_broadcast
-from headway.settings import DEFAULTS, Settings
 
-
-def _bronze(entities: DataFrame, files: DataFrame, payload: str, settings: Settings) -> DataFrame:
+def _bronze(entities: DataFrame, files: DataFrame, payload: str) -> DataFrame:
     headers = files.select(
         F.col("file_path").alias("_file"), F.col("header").getField("timestamp").alias("feed_timestamp")
     )
-    joined = entities.join(
-        bounded_broadcast(headers, settings.max_broadcast_rows), F.col("file_path") == F.col("_file"), "left"
-    )
+    joined = entities.join(headers, F.col("file_path") == F.col("_file"), "left")
     return joined.select(
         "feed_timestamp",
         F.col("entity.id").alias("entity_id"),
@@ -24,15 +19,15 @@ def _bronze(entities: DataFrame, files: DataFrame, payload: str, settings: Setti
     )
 
 
-def trip_update_entities(entities: DataFrame, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def trip_update_entities(entities: DataFrame, files: DataFrame) -> DataFrame:
     """Bronze trip updates from landed entity rows and their files:
     ``feed_timestamp, entity_id, trip_update, source_file``. Nothing is cleaned."""
-    return _bronze(entities, files, "trip_update", settings)
+    return _bronze(entities, files, "trip_update")
 
 
-def vehicle_entities(entities: DataFrame, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def vehicle_entities(entities: DataFrame, files: DataFrame) -> DataFrame:
     """Bronze vehicle positions: ``feed_timestamp, entity_id, vehicle, source_file``."""
-    return _bronze(entities, files, "vehicle", settings)
+    return _bronze(entities, files, "vehicle")
 
 
 def snapshot_entities(snapshots: DataFrame, payload: str) -> DataFrame:

@@ -1,34 +1,21 @@
-"""Dimension joins with a checked broadcast and skew-safe keys."""
+"""Dimension joins with skew-safe keys. The planner picks each join by size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.settings import DEFAULTS, Settings
-
 # Observations whose stop sequence is unknown can never match the timetable;
 # they are spread over this many negative join keys instead of all hashing to
 # the single partition that owns NULL.
 NULL_KEY_SPREAD = 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULTS.max_broadcast_rows) -> DataFrame:
-    """Marks ``df`` for broadcast when it provably holds at most ``max_rows``
-    rows (counted with a bounded ``limit``); otherwise returns it unchanged so
-    the planner shuffle-joins it. Streaming inputs are never broadcast here."""
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _sequence_key(stop_sequence: Column, spread: Column) -> Column:
     return F.coalesce(stop_sequence, F.lit(-1) - F.pmod(spread, F.lit(NULL_KEY_SPREAD)))
 
 
-def attach_stop_times(obs: DataFrame, stop_times: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_stop_times(obs: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Adds the timetabled ``arrival_seconds`` by trip and stop sequence,
     keeping unmatched observations. Repeated timetable keys multiply rows and a
     NULL sequence matches nothing."""
@@ -39,7 +26,6 @@ def attach_stop_times(obs: DataFrame, stop_times: DataFrame, settings: Settings
         F.col("stop_sequence").alias("_st_seq"),
         "arrival_seconds",
     )
-    right = bounded_broadcast(right, settings.max_broadcast_rows)
     cond = (F.col("trip_id") == F.col("_st_trip_id")) & (F.col("_seq_key") == F.col("_st_seq"))
     return left.join(right, cond, "left").drop("_seq_key", "_st_trip_id", "_st_seq")
 
@@ -51,23 +37,22 @@ def service_days(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         trips.filter(F.col("trip_id").isNotNull())
         .select("trip_id", "service_id")
-        .join(F.broadcast(flags), "service_id", "left")
+        .join(flags, "service_id", "left")
         .select("trip_id", "saturday", "sunday")
     )
 
 
-def attach_service(obs: DataFrame, trips: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_service(obs: DataFrame, trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds the calendar flags of each observation's trip, keeping unmatched rows.
 
     Equivalent to left-joining trips on ``trip_id`` and then the calendar on
     ``service_id``; the two small dimensions are joined to each other first so
     the large side is joined once."""
-    days = bounded_broadcast(service_days(trips, calendar), settings.max_broadcast_rows)
-    return obs.join(days, "trip_id", "left")
+    return obs.join(service_days(trips, calendar), "trip_id", "left")
 
 
-def attach_stops(scores: DataFrame, stops: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_stops(scores: DataFrame, stops: DataFrame) -> DataFrame:
     """Adds stop name and position after aggregation. Unknown stops keep NULLs,
     a NULL stop id matches nothing, and a stop listed twice repeats its rows."""
     names = stops.filter(F.col("stop_id").isNotNull()).select("stop_id", "stop_name", "stop_lat", "stop_lon")
-    return scores.join(bounded_broadcast(names, settings.max_broadcast_rows), "stop_id", "left")
+    return scores.join(names, "stop_id", "left")

@@ -60,7 +60,7 @@ def stop_scores_from_stats(
     stats: DataFrame, stops: DataFrame, as_of=DEFAULT_AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
     published = with_published_metrics(stats, as_of_column(as_of), settings)
-    return attach_stops(published, stops, settings).select(*STOP_SCORE_COLUMNS)
+    return attach_stops(published, stops).select(*STOP_SCORE_COLUMNS)
 
 
 def route_reliability(events: DataFrame, as_of=DEFAULT_AS_OF, settings: Settings = DEFAULTS) -> DataFrame:

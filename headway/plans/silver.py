@@ -40,8 +40,8 @@ def events_from_observations(
     Nothing is deduplicated: a stop reported in twenty polls counts twenty times."""
     tz = tz or settings.batch_tz
     kept = plausible_delays(obs, settings)
-    with_times = attach_stop_times(kept, timetable.stop_times(), settings)
-    with_days = attach_service(with_times, timetable.trips(), timetable.calendar(), settings)
+    with_times = attach_stop_times(kept, timetable.stop_times())
+    with_days = attach_service(with_times, timetable.trips(), timetable.calendar())
     scheduled = service_day_start(F.col("service_date"), tz) + F.col("arrival_seconds")
     return (
         with_days.withColumn("scheduled_arrival_unix", scheduled.cast("bigint"))

@@ -23,9 +23,6 @@ class Settings:
     on_time_label_seconds: int = 60
     batch_tz: str = "UTC"
     local_tz: str = "Europe/Dublin"
-    # Dimension tables below this many rows are broadcast; larger ones are
-    # shuffle-joined instead.
-    max_broadcast_rows: int = 2_000_000
 
 
 DEFAULTS = Settings()
