@@ -114,7 +114,13 @@ def scan_licences(
         return F.array_max(F.filter(F.transform(fitting, likeness), lambda one: one["dice"] >= similarity))
 
     text = F.col(text_col)
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda part: F.contains(part, F.lit("\n")))
+
+    def is_notice(part: Column) -> Column:
+        """Several lines, each told once; repeated statements are found line by line."""
+        lines = F.split(part, "\n")
+        return (F.size(lines) > 1) & (F.size(F.array_distinct(lines)) == F.size(lines))
+
+    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), is_notice)
     # Repeated pairs shrink a part, so only the lower bound holds for its words.
     parts = F.filter(F.transform(F.concat(F.split(text, "\n"), paragraphs), words), lambda part: F.size(part) > low)
     found = F.transform(F.transform(parts, _pairs), best)
