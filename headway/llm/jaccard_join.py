@@ -53,7 +53,7 @@ def _size_levels() -> np.ndarray:
     """Lower bounds of the size classes within which slices are the same."""
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 17 // 10))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 5 // 2))
     return np.array(bounds)
 
 
@@ -70,9 +70,13 @@ def slice_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     ``percent`` of their union in common share one of them.
 
     Slices depend on the size class of the larger set, so a document whose
-    partner may be in the next class has that class's slices as well. At most
-    ``differing`` slices are touched by differences; a set with more filled
-    slices than that leaves out the empty ones, which unrelated texts share."""
+    partner may be in the next class has that class's slices as well.
+
+    At most ``differing`` slices are touched by differences. If more are filled,
+    one more than that is enough, chosen in an order that all documents keep:
+    the first slice in it that a linked pair shares is then among both choices.
+    The order begins with the slices that hold the most shingles, which
+    unrelated texts share least. Otherwise all slices count, empty ones too."""
     size = len(shingles)
     if size == 0:
         return np.zeros(0, dtype=np.uint64)
@@ -81,14 +85,19 @@ def slice_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     levels = _size_levels()
     lowest = int(np.searchsorted(levels, size, side="right")) - 1
     highest = int(np.searchsorted(levels, size * 100 // percent, side="right")) - 1
+    enough = differing(size, percent) + 1
     found = []
     for level in range(lowest, highest + 1):
         inner = np.searchsorted(shingles, _slice_bounds(level, percent))
         places = np.concatenate(([0], inner, [size]))
         names = np.arange(len(places) - 1, dtype=np.uint64) + np.uint64((level + 1) << 42)
         contents = mix(sums[places[1:]] - sums[places[:-1]] + mix(names))
-        filled = places[1:] > places[:-1]
-        found.append(contents[filled] if filled.sum() > differing(size, percent) else contents)
+        held = np.diff(places)
+        # The number of shingles leads, so these values sort in the shared order.
+        ordered = (np.minimum(held, 255).astype(np.uint64) << np.uint64(56)) | (contents >> np.uint64(8))
+        if np.count_nonzero(held) >= enough:
+            ordered = np.partition(ordered, len(ordered) - enough)[-enough:]
+        found.append(ordered)
     return np.concatenate(found)
 
 

@@ -17,7 +17,7 @@ from headway.llm.bpe import decode_ids, encode_texts
 from headway.llm.components import connected_components
 from headway.llm.decontaminate import find_leaks, without_leaks
 from headway.llm.hilbert import hilbert_index, shard_documents
-from headway.llm.jaccard_join import jaccard_components, link_region, without_near_duplicates
+from headway.llm.jaccard_join import jaccard_components, link_region, slice_signatures, without_near_duplicates
 from headway.llm.languages import identify_languages, learn_languages, page_evidence
 from headway.llm.licences import scan_licences
 from headway.llm.main_text import extract_main_text, main_text
@@ -250,3 +250,19 @@ def test_shards(docs, nothing):
         sizes[shard] = sum(row["size"] for row in own)
     assert len(rows) == docs.count() and sum(sizes.values()) == sum(len((row["text"] or "").encode()) + 1 for row in docs.collect())
     assert shard_documents(nothing).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_limit_share_a_slice(percent):
+    rng = np.random.default_rng(percent)
+    sizes = [*range(1, 60), *rng.integers(60, 3000, 150).tolist()]
+    for size in sizes:
+        for lost in {0, size * (100 - percent) // 200, size * (100 - percent) // 100}:
+            one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+            kept = rng.permutation(one)[lost:]
+            # As many new shingles as the limit still allows.
+            added = max(0, len(kept) * 100 // percent - len(one))
+            other = np.unique(np.concatenate([kept, rng.integers(0, 1 << 63, added, dtype=np.uint64)]))
+            common = len(np.intersect1d(one, other))
+            assert 100 * common >= percent * (len(one) + len(other) - common)
+            assert len(np.intersect1d(slice_signatures(one, percent), slice_signatures(other, percent)))
