@@ -53,10 +53,26 @@ def token_bytes(path: str) -> dict[int, bytes]:
     return found | {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
 
 
-def decode(ids: list[int], bytes_of: dict[int, bytes]) -> str:
-    """The text of token ids, special tokens included; bytes that are not
-    UTF-8 become replacement characters, ids outside the vocabulary nothing."""
-    return b"".join([bytes_of.get(number, b"") for number in ids]).decode("utf-8", errors="replace")
+@lru_cache(maxsize=2)
+def token_table(path: str) -> pa.Array:
+    """The bytes of every token at the place of its id; ids outside the
+    vocabulary have none, nor has the last place."""
+    bytes_of = token_bytes(path)
+    return pa.array([bytes_of.get(number, b"") for number in range(max(bytes_of) + 2)], pa.large_binary())
+
+
+def decode(ids: pa.ListArray, table: pa.Array) -> list[str]:
+    """The texts of lists of token ids, special tokens included; bytes that are
+    not UTF-8 become replacement characters, ids outside the vocabulary nothing.
+    NULL lists and NULL ids give nothing either."""
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    bounds = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
+    known = np.where((flat >= 0) & (flat < len(table)), flat, len(table) - 1)
+    _, places, data = table.take(pa.array(known)).buffers()
+    ends = np.frombuffer(places, dtype=np.int64)[bounds].tolist() if len(flat) else [0] * len(bounds)
+    return [
+        str(data[start:stop], "utf-8", "replace") if stop > start else "" for start, stop in zip(ends[:-1], ends[1:])
+    ]
 
 
 class SuffixMatches:
@@ -257,9 +273,8 @@ def decode_ids(docs: DataFrame, vocabulary_path: str, ids_col: str = "ids", text
     of that name is replaced). NULL and empty lists give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = token_bytes(vocabulary_path)
+        table = token_table(vocabulary_path)
         for batch in small_batches(batches):
-            texts = [decode(ids.as_py() or [], bytes_of) for ids in batch.column(ids_col)]
-            yield _replaced(batch, text_col, pa.array(texts, pa.string()))
+            yield _replaced(batch, text_col, pa.array(decode(batch.column(ids_col), table), pa.string()))
 
     return docs.mapInArrow(run, _with_column(docs, text_col, T.StringType()))
