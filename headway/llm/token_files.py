@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.steps import settle
-from headway.llm.tokens import grouped_values, word_memory
+from headway.llm.tokens import WordMemory, word_groups, word_memory
 
 # Bytes of four tokens, for every control byte.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)])
@@ -53,16 +53,25 @@ def token_ids(encoded) -> bytes:
     return array("I", encoded.ids).tobytes() if encoded is not None else b""
 
 
+def text_ids(texts: pa.Array, memory: WordMemory, end: bytes) -> list[bytes]:
+    """The token ids of every text as unsigned 32-bit integers, then ``end``."""
+    found: list[list[bytes]] = [[] for _ in range(len(texts))]
+    for rows, bounds, words in word_groups(texts, memory):
+        ids = pa.array(memory.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, dtype=np.int64)[bounds]
+        for row, start, stop in zip(rows, ends[:-1].tolist(), ends[1:].tolist()):
+            found[row].append(data[start:stop] if stop > start else b"")
+    return [b"".join([*parts, end]) for parts in found]
+
+
 def _encoded(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = word_memory(tokenizer_path, token_ids)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
-            texts = grouped_values(batch.column(1), memory, b"".join)
-            yield pa.record_batch(
-                [batch.column(0), pa.array([b"".join([*parts, end]) for parts in texts], pa.binary())],
-                names=["id", "ids"],
-            )
+            ids = pa.array(text_ids(batch.column(1), memory, end), pa.binary())
+            yield pa.record_batch([batch.column(0), ids], names=["id", "ids"])
 
     return run
 
@@ -70,11 +79,10 @@ def _encoded(tokenizer_path: str, end_id: int):
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), dtype=np.uint32))
-            if len(counts) > len(totals):
-                totals = np.concatenate((totals, np.zeros(len(counts) - len(totals), dtype=np.int64)))
-            totals[: len(counts)] += counts
+        ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint32)
+        counts = np.bincount(ids, minlength=len(totals))
+        counts[: len(totals)] += totals
+        totals = counts
     used = np.flatnonzero(totals)
     yield pa.record_batch([pa.array(used), pa.array(totals[used])], names=["token", "uses"])
 

@@ -9,10 +9,13 @@ on how long the texts of an Arrow batch are.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 GROUP_CHARACTERS = 1_000_000
 # Words of one generation that a worker remembers.
 REMEMBERED = 400_000
+# Signs that may follow a word; an apostrophe can begin a contraction.
+SIGNS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 @lru_cache(maxsize=2)
@@ -50,29 +55,46 @@ def stretches(text: str) -> Iterator[str]:
     yield text[begin:]
 
 
+def parts_signs(path: str) -> bool:
+    """Whether the vocabulary always cuts between a letter and a sign."""
+    cut = tokenizer(path).pre_tokenizer
+    return cut is not None and all(cut.pre_tokenize_str(f"ab{sign}{sign}")[0][1] == (0, 2) for sign in SIGNS)
+
+
 class WordMemory:
     """What ``told`` says of each word's encoding, for words seen lately."""
 
     def __init__(self, path: str, told: Callable):
         self.path, self.told = path, told
+        self.parts_signs = parts_signs(path)
+        self.special = [token.content for token in tokenizer(path).get_added_tokens_decoder().values()]
         self.newest: dict = {"": told(None)}
         self.older: dict = {}
 
-    def look_up(self, texts: list[str]) -> Iterator[list]:
-        """For each text, the values of its words in order."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = set().union(*cut).difference(self.newest)
+    def cut(self, texts: list[str]) -> pa.Array:
+        """Lists of the words of each text. Signs after a word are cut off, so
+        that fewer distinct words are left, where the vocabulary cuts there too
+        and no special string can be harmed."""
+        stored = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        if self.parts_signs:
+            apart = pc.replace_substring_regex(stored, f"([A-Za-z])([{re.escape(SIGNS)}])", r"\1 \2")
+            for special in self.special:
+                apart = pc.if_else(pc.match_substring(stored, special, ignore_case=True), stored, apart)
+            stored = apart
+        return pc.split_pattern(stored, " ")
+
+    def look_up(self, words: list[str]) -> list:
+        """The values of distinct words."""
+        missing = set(words).difference(self.newest)
         if len(self.newest) + len(missing) > REMEMBERED:
             self.older, self.newest = self.newest, {"": self.told(None)}
-            missing = set().union(*cut).difference(self.newest)
+            missing = set(words).difference(self.newest)
         known = missing.intersection(self.older)
         self.newest.update((word, self.older[word]) for word in known)
         fresh = list(missing - known)
         encoded = tokenizer(self.path).encode_batch_fast(fresh, add_special_tokens=False)
         self.newest.update(zip(fresh, map(self.told, encoded)))
-        find = self.newest.__getitem__
-        for words in cut:
-            yield list(map(find, words))
+        return list(map(self.newest.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -85,27 +107,38 @@ def token_count(encoded) -> int:
     return len(encoded) if encoded is not None else 0
 
 
-def grouped_values(texts: pa.Array, memory: WordMemory, joined: Callable) -> list:
-    """``joined`` of the word values of every text. NULL counts as empty."""
-    results: list = []
-    group: list[tuple[int, str]] = []
+def word_groups(texts: pa.Array, memory: WordMemory) -> Iterator[tuple[list[int], np.ndarray, pa.DictionaryArray]]:
+    """The words of all texts, some texts or a stretch of a long one at a time:
+    the row of each part, where its words begin and end, and the words, each
+    distinct one stored once. NULL counts as empty."""
+    rows: list[int] = []
+    parts: list[str] = []
     held = 0
 
-    def flush() -> None:
-        for (row, _), values in zip(group, memory.look_up([part for _, part in group])):
-            results[row].append(joined(values))
-        group.clear()
+    def cut() -> tuple[list[int], np.ndarray, pa.DictionaryArray]:
+        words = memory.cut(parts)
+        return rows, words.offsets.to_numpy(), words.values.dictionary_encode()
 
     for row, text in enumerate(texts):
-        results.append([])
         for part in stretches(text.as_py() or ""):
-            group.append((row, part))
+            rows.append(row)
+            parts.append(part)
             held += len(part)
             if held >= GROUP_CHARACTERS:
-                flush()
-                held = 0
-    flush()
-    return results
+                yield cut()
+                rows, parts, held = [], [], 0
+    if parts:
+        yield cut()
+
+
+def text_counts(texts: pa.Array, memory: WordMemory) -> np.ndarray:
+    """The number of tokens of every text."""
+    totals = np.zeros(len(texts), dtype=np.int64)
+    for rows, bounds, words in word_groups(texts, memory):
+        counts = np.array(memory.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), dtype=np.int64)
+        before = np.concatenate(([0], np.cumsum(counts[words.indices.to_numpy()])))
+        np.add.at(totals, rows, np.diff(before[bounds]))
+    return totals
 
 
 def count_tokens(
@@ -123,10 +156,8 @@ def count_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = word_memory(tokenizer_path, token_count)
         for batch in batches:
-            counts = [sum(parts) for parts in grouped_values(batch.column(2), memory, sum)]
-            yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64())], names=["id", "n_bytes", "n_tokens"]
-            )
+            counts = pa.array(text_counts(batch.column(2), memory))
+            yield pa.record_batch([batch.column(0), batch.column(1), counts], names=["id", "n_bytes", "n_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
