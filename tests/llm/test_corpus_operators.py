@@ -9,11 +9,12 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from headway.llm.bpe import decode_ids, encode_texts
+from headway.llm.bpe import decode, decode_ids, encode_texts, token_table
 from headway.llm.components import connected_components
 from headway.llm.decontaminate import find_leaks, without_leaks
 from headway.llm.hilbert import hilbert_index, shard_documents
@@ -22,8 +23,8 @@ from headway.llm.languages import identify_languages, learn_languages, page_evid
 from headway.llm.licences import scan_licences
 from headway.llm.main_text import extract_main_text, main_text
 from headway.llm.near_vectors import near_vectors
-from headway.llm.token_files import pack, read_token_files, unpack, write_token_files
-from headway.llm.tokens import count_tokens
+from headway.llm.token_files import pack, read_token_files, text_ids, token_ids, unpack, write_token_files
+from headway.llm.tokens import WordMemory, count_tokens, text_counts, token_count
 
 WORDS = "the river of stone runs under old bridges and quiet towns while many lamps burn low in winter rain".split()
 COLUMNS = "doc_id long, text string, lang string, source string, node long, id long, size long, ids string"
@@ -145,6 +146,26 @@ def test_token_counts_and_files_equal_the_library(spark, docs, nothing, scratch)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_signs_and_special_strings_equal_the_library():
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    parts = ["word", "Été", "İ", "it's", "'s", "s'", ",", "!'", "$$", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>"]
+    parts += ["7", "e\u0301", "\u0338", "=", " ", "  ", "\n", "\t", "\u00a0", "猫", "🙂", "_", "."]
+    picks = random.Random(5)
+    texts = [None, "", *("".join(picks.choices(parts, k=picks.randrange(1, 12))) for _ in range(5000))]
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    stored = pa.array(texts, pa.string())
+    assert text_counts(stored, WordMemory(path, token_count)).tolist() == list(map(len, expected))
+    found = text_ids(stored, WordMemory(path, token_ids), b"")
+    assert [np.frombuffer(ids, dtype=np.uint32).tolist() for ids in found] == expected
+
+
+def test_decoding_odd_ids():
+    path = vocabulary("byte_bpe_50k.json")
+    lists = pa.array([None, [], [0, None, 1], [-5, 10**6], [50256]], pa.list_(pa.int32()))
+    assert decode(lists, token_table(path)) == ["", "", '!"', "", "<|endoftext|>"]
+
+
 def test_packed_ranks_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], dtype=np.uint32)
     for count in range(len(ranks) + 1):
