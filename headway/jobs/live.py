@@ -307,11 +307,13 @@ def vehicle_map_view(spark: SparkSession, tables_dir: str, text: str = "", tz: s
 def stop_details(spark: SparkSession, tables_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Per scored stop: reliability profile, live arrivals and the feed time."""
     tables = LandedTables(spark, tables_dir)
+    return _details(tables, stop_table(spark, tables_dir), arrivals_board(spark, tables_dir, now))
+
+
+def _details(tables: LandedTables, stops: DataFrame, board: DataFrame) -> DataFrame:
     newest, _ = _newest_entities(tables, "trip_updates")
     header = newest["header"]["timestamp"] if newest is not None and newest["header"] is not None else None
-    profiles = aggregates.stop_profiles(stop_table(spark, tables_dir))
-    board = arrivals_board(spark, tables_dir, now)
-    return live.stop_details(profiles, board, integer_text(F.lit(header).cast("string")))
+    return live.stop_details(aggregates.stop_profiles(stops), board, integer_text(F.lit(header).cast("string")))
 
 
 def stop_panel_view(spark: SparkSession, tables_dir: str, now: int = DEFAULT_NOW, tz: str = LOCAL_TZ) -> DataFrame:
@@ -326,8 +328,9 @@ def stop_panel_view(spark: SparkSession, tables_dir: str, now: int = DEFAULT_NOW
                      "avg_delay_minutes", "band", "label")
         ).alias("c")
     )
-    details = stop_details(spark, tables_dir, now)
-    labelled = live.with_arrival_status(arrivals_board(spark, tables_dir, now), now)
+    board = arrivals_board(spark, tables_dir, now)
+    details = _details(LandedTables(spark, tables_dir), stops, board)
+    labelled = live.with_arrival_status(board, now)
     item = F.struct("position", "trip_id", "route_id", "predicted_time", "delay_sec", "eta_label", "delay_label")
     boards = labelled.groupBy("stop_id").agg(F.sort_array(F.collect_list(item)).alias("labelled_arrivals"))
     return (
