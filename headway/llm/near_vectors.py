@@ -1,48 +1,47 @@
-"""Near-duplicate embeddings by binary codes and exact cosines.
+"""Near-duplicate embeddings by random planes and exact cosines.
 
-A rotation learned by iterative quantisation turns each vector into a code of
-one balanced bit per dimension; close vectors differ in few bits. Codes are cut
-into chunks, and vectors that agree on two chunks meet in a table for these two
-(multi-index hashing). The original vectors decide there.
+A plane through the origin has two vectors on different sides as often as their
+angle is a share of a half turn. Vectors on the same sides of all planes of a
+table meet there, and the original vectors decide. The number of tables follows
+from the angle at the limit, so that hardly any pair meets in none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.components import connected_components
 from headway.llm.steps import settle
 
-# Distinct vectors that the rotation is learned from, at most.
+# Share of pairs at the limit that may meet in no table.
+MISSED = 1e-4
+# Distinct vectors that the usual angle between two is taken from, at most. It
+# decides how many vectors meet, not which pairs are found.
 SAMPLE_VECTORS = 5_000
-ROTATION_ROUNDS = 30
-CHUNKS = 6
-# Longer vectors are coded along this many of their principal axes.
-CODE_BITS = 96
+# Planes of a table, at most.
+TABLE_PLANES = 24
 # Vectors of one table entry that a task compares, at most twice this number.
 BLOCK_VECTORS = 256
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = ROTATION_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and rotation of unit vectors (rows) for balanced binary codes:
-    principal axes, then alternately the nearest codes and the orthogonal
-    matrix that brings the vectors nearest to them."""
+def table_planes(sample: np.ndarray, members: int, least: float) -> np.ndarray:
+    """Normals of random planes, by dimension, table and plane, for up to
+    ``members`` unit vectors of a label, of which ``sample`` (rows) are some.
+    Few members meet in one table without planes, where no pair is missed."""
+    if members <= BLOCK_VECTORS:
+        return np.zeros((sample.shape[1], 1, 0))
     mean = sample.mean(axis=0)
-    centred = sample - mean
-    axes = np.linalg.svd(centred.T @ centred)[2][:CODE_BITS]
-    projected = centred @ axes.T
-    size = len(axes)
-    rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((size, size)))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(projected.T @ np.where(projected @ rotation >= 0, 1.0, -1.0))
-        rotation = left @ right
-    return mean, axes.T @ rotation
+    usual, near = (1 - np.arccos(min(cosine, 1.0)) / np.pi for cosine in (mean @ mean, least))
+    planes = int(min(TABLE_PLANES, np.ceil(np.log(members / BLOCK_VECTORS) / -np.log(min(usual, 0.99)))))
+    together = near**planes
+    tables = int(np.ceil(np.log(MISSED) / np.log1p(-together))) if together < 1 else 1
+    return np.random.default_rng(0).standard_normal((sample.shape[1], tables, planes))
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -54,50 +53,41 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def chunk_values(units: np.ndarray, mean: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """Each vector's code in ``CHUNKS`` integers."""
-    bits = (units - mean) @ rotation >= 0
-    parts = np.array_split(bits, CHUNKS, axis=1)
-    return np.stack([part @ (1 << np.arange(part.shape[1], dtype=np.int64)) for part in parts], axis=1)
+def table_entries(units: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each vector's entry in every table, a number for the sides it is on."""
+    _, tables, count = planes.shape
+    sides = (units @ planes.reshape(len(planes), -1) >= 0).reshape(len(units), tables, count)
+    return sides @ (1 << np.arange(count, dtype=np.int64)) + (np.arange(tables) << TABLE_PLANES)
 
 
-def _entries(mean: np.ndarray, rotation: np.ndarray):
+def _entries(planes: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            chunks = chunk_values(unit_vectors(batch.column("embedding")), mean, rotation)
-            keys = [
-                (chunks[:, a] << 32 | chunks[:, b]) * 64 + table
-                for table, (a, b) in enumerate(combinations(range(CHUNKS), 2))
-            ]
-            for one in keys:
-                yield pa.record_batch(
-                    [batch.column("node"), batch.column("label"), pa.array(one)], names=["node", "label", "entry"]
-                )
+            lengths = batch.column("length")
+            for length in lengths.unique():
+                alike = batch.filter(pc.equal(lengths, length))
+                for one in table_entries(unit_vectors(alike.column("embedding")), planes[length.as_py()]).T:
+                    yield pa.record_batch([*alike.columns[:3], pa.array(one)], names=["node", "label", "length", "entry"])
 
     return run
 
 
-def _compared(mean: np.ndarray, rotation: np.ndarray, least: float):
-    tables = list(combinations(range(CHUNKS), 2))
-
-    def linked(rows: list[tuple]) -> list[tuple[int, int, int]]:
+def _compared(planes: dict[int, np.ndarray], least: float):
+    def linked(rows: list[tuple], vectors: list[pa.Array]) -> list[tuple[int, int, int]]:
         """Rows ``(node, links, lowest reachable node)`` of one table entry. A pair
         counts in the first table it shares, and in one pair of blocks."""
-        first, second, table = rows[0][2], rows[0][3], rows[0][1] % 64
-        nodes, blocks, copies = (np.array([row[k] for row in rows]) for k in (4, 5, 6))
-        units = unit_vectors(pa.array([row[7] for row in rows]))
-        chunks = chunk_values(units, mean, rotation)
-        near = np.triu(units @ units.T >= least, 1)
-        left, right = np.nonzero(near)
-        same = chunks[left] == chunks[right]
-        a, b = tables[table]
-        earlier = same[:, :a].any(axis=1) | same[:, a + 1 : b].any(axis=1)
+        _, length, entry, first, second = rows[0][:5]
+        nodes, blocks, copies = (np.array([row[k] for row in rows]) for k in (5, 6, 7))
+        units = unit_vectors(pa.concat_arrays(vectors))
+        left, right = np.nonzero(np.triu(units @ units.T >= least, 1))
+        if not len(left):
+            return []
+        entries = table_entries(units, planes[length])[:, : entry >> TABLE_PLANES]
+        earlier = (entries[left] == entries[right]).any(axis=1)
         if first != second:
             # Pairs within one block belong to its meeting with the next block.
             inner = blocks[left] == blocks[right]
-            last = max(row[8] for row in rows) - 1
+            last = rows[0][8] - 1
             home = np.where(blocks[left] < last, blocks[left] + 1 == second, first == 0)
             home &= np.where(blocks[left] < last, blocks[left] == first, blocks[left] == second)
             earlier |= inner & ~home
@@ -117,18 +107,20 @@ def _compared(mean: np.ndarray, rotation: np.ndarray, least: float):
             columns = zip(*found) if found else ((), (), ())
             return pa.record_batch([pa.array(one, pa.int64()) for one in columns], names=["node", "links", "lowest"])
 
-        current, rows = None, []
+        rows, vectors = [], []
         for batch in batches:
-            found = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[:4] != current:
+            found, start = [], 0
+            embeddings = batch.column("embedding")
+            for place, row in enumerate(zip(*(column.to_pylist() for column in batch.columns[:-1]))):
+                if rows and row[:5] != rows[0][:5]:
                     if len(rows) > 1:
-                        found += linked(rows)
-                    current, rows = row[:4], []
+                        found += linked(rows, [*vectors, embeddings[start:place]])
+                    rows, vectors, start = [], [], place
                 rows.append(row)
+            vectors.append(embeddings[start:])
             yield told(found)
         if len(rows) > 1:
-            yield told(linked(rows))
+            yield told(linked(rows, vectors))
 
     return run
 
@@ -148,10 +140,10 @@ def near_vectors(
     double precision from the original vectors. A row links with nothing if its
     label or vector is NULL, or the vector is empty, zero, of another length
     than most, or holds NULL or non-finite numbers. Repeated ids are rows of
-    their own. The rotation is learned from at most ``SAMPLE_VECTORS`` distinct
-    vectors, chosen by hash; every vector is indexed. Pairs whose codes agree on
-    fewer than two of six chunks are missed: under one in fifty at a cosine of
-    0.98, fewer above.
+    their own. All pairs of a label are compared if it has at most
+    ``BLOCK_VECTORS`` distinct vectors. In larger ones a pair at the limit is
+    missed with a probability of ``MISSED``, whatever the data, and a closer
+    one with less.
     """
     size = F.size(vector_col)
     finite = F.forall(vector_col, lambda one: one.isNotNull() & ~F.isnan(one) & (F.abs(one) < float("inf")))
@@ -176,22 +168,28 @@ def near_vectors(
             F.count("*").alias("copies"),
             F.min("id").alias("lowest_id"),
             F.any_value("label").alias("label"),
+            F.any_value(F.size("embedding")).alias("length"),
             F.any_value("embedding").alias("embedding"),
         ),
         "distinct-vectors",
     )
-    sample = distinct.orderBy(F.xxhash64("node")).select("embedding").limit(SAMPLE_VECTORS).toArrow()
-    if not len(sample):
-        sample = pa.table({"embedding": [[1.0]]})
-    mean, rotation = learn_rotation(unit_vectors(sample.column(0).combine_chunks()))
+    largest = distinct.groupBy("label", "length").count().groupBy("length").agg(F.max("count").alias("members")).collect()
+    planes = {}
+    for length, members in largest:
+        sample = np.zeros((1, length))
+        if members > BLOCK_VECTORS:
+            alike = distinct.where(F.col("length") == length).orderBy(F.xxhash64("node")).select("embedding")
+            sample = unit_vectors(alike.limit(SAMPLE_VECTORS).toArrow().column(0).combine_chunks())
+        planes[length] = table_planes(sample, members, least_cosine)
+    label_type = vectors.schema[label_col].dataType.simpleString()
     entries = settle(
-        distinct.select("node", "label", "embedding").mapInArrow(
-            _entries(mean, rotation), f"node long, label {vectors.schema[label_col].dataType.simpleString()}, entry long"
+        distinct.select("node", "label", "length", "embedding").mapInArrow(
+            _entries(planes), f"node long, label {label_type}, length int, entry long"
         ),
         "vector-entries",
     )
     met = settle(
-        entries.groupBy("label", "entry").agg(F.count("*").alias("members")).where("members > 1"), "vector-meetings"
+        entries.groupBy("label", "length", "entry").agg(F.count("*").alias("members")).where("members > 1"), "vector-meetings"
     )
     blocks = F.ceil(F.col("members") / BLOCK_VECTORS).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -199,21 +197,21 @@ def near_vectors(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
     )
     regions = (
-        entries.join(met, ["label", "entry"])
+        entries.join(met, ["label", "length", "entry"])
         .withColumn("blocks", blocks)
         .withColumn("block", own)
-        .select("label", "entry", "node", "blocks", "block", F.explode(others).alias("other"))
+        .select("label", "length", "entry", "node", "blocks", "block", F.explode(others).alias("other"))
         .select(
-            "label", "entry", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+            "label", "length", "entry", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
             "node", "block", "blocks",
         )
     )
     found = settle(
         regions.join(distinct.select("node", "copies", "embedding"), "node")
-        .repartition("label", "entry", "first", "second")
-        .sortWithinPartitions("label", "entry", "first", "second")
-        .select("label", "entry", "first", "second", "node", "block", "copies", "embedding", "blocks")
-        .mapInArrow(_compared(mean, rotation, least_cosine), "node long, links long, lowest long"),
+        .repartition("label", "length", "entry", "first", "second")
+        .sortWithinPartitions("label", "length", "entry", "first", "second")
+        .select("label", "length", "entry", "first", "second", "node", "block", "copies", "blocks", "embedding")
+        .mapInArrow(_compared(planes, least_cosine), "node long, links long, lowest long"),
         "vector-links",
     )
     roots = connected_components(found, "node", "lowest")

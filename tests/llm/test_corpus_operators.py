@@ -238,6 +238,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(frame.where("false")).count() == 0
 
 
+def test_vectors_at_the_limit_find_each_other(spark):
+    rng = np.random.default_rng(4)
+    one, aside = rng.standard_normal((2, 6000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9801, 0.985, (6000, 1))
+    both = np.concatenate((one, cosine * one + np.sqrt(1 - cosine**2) * aside))
+    frame = spark.createDataFrame([(k, row.tolist(), 1) for k, row in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    found = near_vectors(frame).collect()
+    assert all(row["n_links"] <= 1 and row["component_id"] in (row["vec_id"], row["vec_id"] - 6000) for row in found)
+    assert sum(row["n_links"] for row in found) >= 0.999 * 12000
+
+
 def test_languages(spark, nothing):
     rng = random.Random(2)
     words = {"en": ["the", "of", "and", "which", "thing"], "de": ["der", "und", "nicht", "schon", "ein"]}
