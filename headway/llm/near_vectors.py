@@ -138,14 +138,13 @@ def near_vectors(
     directly), ``component_id`` (smallest id reachable over links, itself
     included) and ``kept`` (whether that is its own id). Cosines are computed in
     double precision from the original vectors. A row links with nothing if its
-    label or vector is NULL, or the vector is empty, zero, of another length
-    than most, or holds NULL or non-finite numbers. Repeated ids are rows of
-    their own. All pairs of a label are compared if it has at most
-    ``BLOCK_VECTORS`` distinct vectors. In larger ones a pair at the limit is
+    label or vector is NULL, or the vector is empty, zero, or holds NULL or
+    non-finite numbers. Vectors link with others of their length. Repeated ids
+    are rows of their own. All pairs of a label and length are compared if it
+    has at most ``BLOCK_VECTORS`` distinct vectors. In larger ones a pair at the limit is
     missed with a probability of ``MISSED``, whatever the data, and a closer
     one with less.
     """
-    size = F.size(vector_col)
     finite = F.forall(vector_col, lambda one: one.isNotNull() & ~F.isnan(one) & (F.abs(one) < float("inf")))
     usable = F.col(label_col).isNotNull() & finite & F.exists(vector_col, lambda one: one != 0)
     named = vectors.select(
@@ -153,14 +152,8 @@ def near_vectors(
         F.col(label_col).alias("label"),
         F.col(vector_col).alias("embedding"),
         F.when(usable, F.xxhash64(label_col, vector_col)).alias("node"),
-        size.alias("length"),
-    )
-    lengths = named.where(F.col("node").isNotNull()).groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    length = lengths["length"] if lengths else 0
-    named = settle(
-        named.withColumn("node", F.when(F.col("length") == length, F.col("node"))).select("id", "label", "embedding", "node"),
-        "vectors",
     )
+    named = settle(named, "vectors")
     distinct = settle(
         named.where(F.col("node").isNotNull())
         .groupBy("node")

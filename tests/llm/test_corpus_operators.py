@@ -252,6 +252,13 @@ def test_vectors_at_the_limit_find_each_other(spark):
     assert sum(row["n_links"] for row in found) >= 0.999 * 12000
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(k, [1.0, float(k)], 1) for k in range(0, 90, 30)] + [(5, [0.0, 0.0, 2.0], 1), (6, [0.0, 0.0, 3.0], 1)]
+    rows += [(7, [0.0, 0.0, 2.0], 2), (8, [4.0], 1), (9, [4.0], 1)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {row["vec_id"]: row["component_id"] for row in found} == {0: 0, 30: 30, 60: 30, 5: 5, 6: 5, 7: 7, 8: 8, 9: 8}
+
+
 def test_languages(spark, nothing):
     rng = random.Random(2)
     words = {"en": ["the", "of", "and", "which", "thing"], "de": ["der", "und", "nicht", "schon", "ein"]}
