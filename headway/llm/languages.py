@@ -27,6 +27,9 @@ TRIPLES = 1 << 13
 EVIDENCE_LETTERS = 60
 # Documents that the corpus at large, or the domain, counts for in a host's prior.
 PRIOR_WEIGHT = 10.0
+# A text is in none of the languages if it falls short of its best one by more
+# than this many times what one labelled text in a hundred does.
+SHORTFALL_FACTOR = 4.0
 
 _CODES = np.arange(256)
 # Letters and bytes of other scripts keep their value, A-Z in lower case; all
@@ -38,10 +41,19 @@ _TRIPLE_OF = (mix(np.arange(1 << 16, dtype=np.uint64)) >> np.uint64(20)).astype(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-likelihoods of letter triples, one row for each language."""
+    """Log-likelihoods of letter triples, one row for each language, and how far
+    a text of each may fall short of the usual likelihood."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    allowed: np.ndarray
+
+
+def _shortfall(weights: np.ndarray, likelihood: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """How far the mean log-likelihood of texts is below the usual one of a
+    language. Short texts vary more, so they count less."""
+    usual = (np.exp(weights) * weights).sum(axis=-1)
+    return (usual - likelihood) * np.sqrt(np.minimum(letters, EVIDENCE_LETTERS))
 
 
 def _triples(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -101,17 +113,58 @@ def learn_languages(
     counts = np.full((len(languages), TRIPLES), 0.5)
     for row in rows:
         counts[languages.index(row["language"]), row["triple"]] += row["uses"]
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
+    weights = np.log(counts / counts.sum(axis=1, keepdims=True))
+    return LanguageModel(languages, weights, _allowed_shortfalls(chosen, languages, counts, weights))
+
+
+def _allowed_shortfalls(
+    labelled: DataFrame, languages: tuple[str, ...], counts: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Per language, from its labelled texts. Each is judged by the others, as a
+    new text would be."""
+    places = {name: k for k, name in enumerate(languages)}
+    totals = counts.sum(axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, row, found = batch.column(0).to_pylist(), 0, []
+            for triples, bounds in _triples(batch.column(1)):
+                for low, high in zip(bounds[:-1], bounds[1:]):
+                    own = triples[low:high]
+                    own = own[own >= 0]
+                    if len(own):
+                        place = places[names[row]]
+                        others = counts[place] - np.bincount(own, minlength=TRIPLES)
+                        likelihood = np.log(others[own]).mean() - np.log(totals[place] - len(own))
+                        found.append((place, float(_shortfall(weights[place], likelihood, len(own)))))
+                    row += 1
+            yield pa.record_batch(
+                [pa.array([one[0] for one in found], pa.int32()), pa.array([one[1] for one in found], pa.float64())],
+                names=["place", "shortfall"],
+            )
+
+    rows = (
+        labelled.mapInArrow(run, "place int, shortfall double")
+        .groupBy("place")
+        .agg(F.percentile_approx("shortfall", 0.99, 1000).alias("most"))
+        .collect()
+    )
+    allowed = np.zeros(len(languages))
+    for row in rows:
+        # Letters drawn at random from the language vary by more than one.
+        allowed[row["place"]] = SHORTFALL_FACTOR * max(row["most"], 2.0)
+    return allowed
 
 
 def _text_evidence(model: LanguageModel):
-    """A column function: log-likelihood of a text in each language, NULL for
-    texts without letters."""
+    """A column function: log-likelihood of a text in each language (``scores``)
+    and whether it can be in it at all (``fits``), both NULL for texts without
+    letters."""
     weights = np.concatenate((model.weights, np.zeros((len(model.languages), 1))), axis=1)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("struct<scores: array<double>, fits: array<boolean>>")
     def evidence(texts: pa.Array) -> pa.Array:
-        found = []
+        found, fitting = [], []
         for triples, bounds in _triples(texts):
             counts = np.concatenate(([0], np.cumsum(triples >= 0)))
             letters = counts[bounds[1:]] - counts[bounds[:-1]]
@@ -119,9 +172,13 @@ def _text_evidence(model: LanguageModel):
             for one, row in zip(sums, weights):
                 running = np.concatenate(([0.0], np.cumsum(row[triples])))
                 one[:] = running[bounds[1:]] - running[bounds[:-1]]
-            scaled = sums / np.maximum(letters, 1) * np.minimum(letters, EVIDENCE_LETTERS)
-            found += [list(one) if count else None for one, count in zip(scaled.T, letters)]
-        return pa.array(found, pa.list_(pa.float64()))
+            means = (sums / np.maximum(letters, 1)).T
+            scaled = means * np.minimum(letters, EVIDENCE_LETTERS)[:, None]
+            fits = _shortfall(model.weights, means, letters[:, None]) <= model.allowed
+            found += [list(one) if count else None for one, count in zip(scaled, letters)]
+            fitting += [one if count else None for one, count in zip(fits.tolist(), letters)]
+        columns = [pa.array(found, pa.list_(pa.float64())), pa.array(fitting, pa.list_(pa.bool_()))]
+        return pa.StructArray.from_arrays(columns, names=["scores", "fits"])
 
     return evidence
 
@@ -187,8 +244,10 @@ def identify_languages(
     ``host`` where it comes from; either may be NULL and then tells nothing, like
     a value that no document with letters has. The address suffix is the last
     label of a host with several. A document is undecided, and not accepted, if
-    its text has no letters (NULL and empty ones too) or no language reaches
-    ``least_confidence``. Of equally likely languages the first by name is
+    its text has no letters (NULL and empty ones too), no language reaches
+    ``least_confidence``, or the text is much less likely in the best one than
+    the texts that the model learned it from: it is in another language, or in
+    none. Such texts tell nothing about their host. Of equally likely languages the first by name is
     taken. Columns of ``docs`` with the names of results are replaced; a model
     without languages decides nothing.
     """
@@ -202,10 +261,11 @@ def identify_languages(
         F.lower(declared.cast("string")).alias("declared"),
         host.cast("string").alias("host"),
         suffix.alias("suffix"),
-        _text_evidence(model)(text).alias("scores"),
-    )
+        _text_evidence(model)(text).alias("found"),
+    ).select("row", "declared", "host", "suffix", "found.scores", "found.fits")
+    vote = _best(F.col("scores"))
     votes = settle(
-        scored.select("declared", "host", domain_of(F.col("host")).alias("domain"), "suffix", _best(F.col("scores")).alias("vote")),
+        scored.select("declared", "host", domain_of(F.col("host")).alias("domain"), "suffix", F.when(F.get("fits", vote.cast("int")), vote).alias("vote")),
         "language-votes",
     )
     by_vote = {one["vote"]: float(one["count"]) for one in votes.groupBy("vote").count().collect()}
@@ -217,14 +277,18 @@ def identify_languages(
             joined = joined.join(table, F.col(name) == F.col(f"{name}_value"), "left")
             known = F.coalesce(f"{name}_trust", F.array(*[F.lit(0.0)] * len(totals)))
             evidence = F.zip_with(evidence, known, lambda one, other: one + other)
-    weighed = joined.select("row", _best(F.col("scores")).alias("vote"), evidence.alias("evidence"))
+    weighed = joined.select("row", "fits", vote.alias("vote"), evidence.alias("evidence"))
     best = F.array_max("evidence")
     spread = F.aggregate("evidence", F.lit(0.0), lambda total, one: total + F.exp(one - F.array_max("evidence")))
-    chosen = F.get(names, (F.array_position("evidence", best) - 1).cast("int"))
+    place = (F.array_position("evidence", best) - 1).cast("int")
     decided = weighed.select(
-        "row", (1 / spread).alias("confidence"), chosen.alias("chosen"), F.get(names, F.col("vote").cast("int")).alias("by_text")
+        "row",
+        (1 / spread).alias("confidence"),
+        F.get(names, place).alias("chosen"),
+        F.get("fits", place).alias("fits"),
+        F.get(names, F.col("vote").cast("int")).alias("by_text"),
     )
-    accepted = F.coalesce(F.col("chosen").isNotNull() & (F.col("confidence") >= least_confidence), F.lit(False))
+    accepted = F.coalesce(F.col("chosen").isNotNull() & F.col("fits") & (F.col("confidence") >= least_confidence), F.lit(False))
     return decided.select(
         *(F.col("row").getField(name).alias(name) for name in kept),
         F.when(accepted, F.col("chosen")).alias("language"),

@@ -276,6 +276,19 @@ def test_languages(spark, nothing):
     assert empty.count() == 0
 
 
+def test_texts_in_no_known_language_are_undecided(spark):
+    rng = random.Random(8)
+    words = {"en": "the of and which thing river under quiet winter lamps".split(), "de": "der und nicht schon ein über Brücke ruhig Winter Stadt".split()}
+    rows = [(k, " ".join(rng.choices(words[lang], k=30)), lang) for k, lang in enumerate(["en", "de"] * 100)]
+    # Russian, Polish and Japanese sentences and random letters, made up for the test and recorded as English.
+    others = ["Вчера вечером мы долго гуляли по берегу реки", "Wczoraj wieczorem długo spacerowaliśmy brzegiem rzeki"]
+    others += ["昨日の夜、私たちは川のほとりを長い間歩きました", "".join(rng.choices("bcdfghjklmnpqrstvwxz ", k=200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    both = docs.union(spark.createDataFrame([(900 + k, text, "en") for k, text in enumerate(others)], docs.schema))
+    found = identify_languages(both, learn_languages(docs), F.col("text"), F.col("lang"), F.lit("web")).collect()
+    assert {row["doc_id"]: row["language"] for row in found} == {k: lang for k, _, lang in rows} | dict.fromkeys(range(900, 904))
+
+
 def test_hilbert_neighbours_are_adjacent(spark):
     grid = spark.range(8).select(F.col("id").alias("x")).crossJoin(spark.range(8).select(F.col("id").alias("y")))
     rows = grid.select("x", "y", hilbert_index([F.col("x"), F.col("y")], bits=3).alias("place")).orderBy("place").collect()
