@@ -49,10 +49,14 @@ class LanguageModel:
     allowed: np.ndarray
 
 
-def _shortfall(weights: np.ndarray, likelihood: np.ndarray, letters: np.ndarray) -> np.ndarray:
+def _usual(weights: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood of a letter in each language."""
+    return (np.exp(weights) * weights).sum(axis=1)
+
+
+def _shortfall(usual: np.ndarray, likelihood: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """How far the mean log-likelihood of texts is below the usual one of a
     language. Short texts vary more, so they count less."""
-    usual = (np.exp(weights) * weights).sum(axis=-1)
     return (usual - likelihood) * np.sqrt(np.minimum(letters, EVIDENCE_LETTERS))
 
 
@@ -78,13 +82,16 @@ def learn_languages(
     labelled: DataFrame, text_col: str = "text", language_col: str = "lang", documents: int = 20_000
 ) -> LanguageModel:
     """A model of the languages that ``labelled`` names, from about
-    ``documents`` of its rows, chosen by the hash of their text (all, if it has
+    ``documents`` rows of each, chosen by the hash of their text (all, if it has
     fewer). Rows without a text or language teach nothing."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
         F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text")
     )
-    total = usable.count()
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < documents).repartition(8)
+    total = F.lit(1)
+    for name, count in usable.groupBy("language").count().collect():
+        if count > documents:
+            total = F.when(F.col("language") == name, count).otherwise(total)
+    chosen = usable.where(F.pmod(F.xxhash64("text"), total) < documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -123,7 +130,7 @@ def _allowed_shortfalls(
     """Per language, from its labelled texts. Each is judged by the others, as a
     new text would be."""
     places = {name: k for k, name in enumerate(languages)}
-    totals = counts.sum(axis=1)
+    totals, usual = counts.sum(axis=1), _usual(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +143,7 @@ def _allowed_shortfalls(
                         place = places[names[row]]
                         others = counts[place] - np.bincount(own, minlength=TRIPLES)
                         likelihood = np.log(others[own]).mean() - np.log(totals[place] - len(own))
-                        found.append((place, float(_shortfall(weights[place], likelihood, len(own)))))
+                        found.append((place, float(_shortfall(usual[place], likelihood, len(own)))))
                     row += 1
             yield pa.record_batch(
                 [pa.array([one[0] for one in found], pa.int32()), pa.array([one[1] for one in found], pa.float64())],
@@ -161,6 +168,7 @@ def _text_evidence(model: LanguageModel):
     and whether it can be in it at all (``fits``), both NULL for texts without
     letters."""
     weights = np.concatenate((model.weights, np.zeros((len(model.languages), 1))), axis=1)
+    usual = _usual(model.weights)
 
     @F.arrow_udf("struct<scores: array<double>, fits: array<boolean>>")
     def evidence(texts: pa.Array) -> pa.Array:
@@ -174,7 +182,7 @@ def _text_evidence(model: LanguageModel):
                 one[:] = running[bounds[1:]] - running[bounds[:-1]]
             means = (sums / np.maximum(letters, 1)).T
             scaled = means * np.minimum(letters, EVIDENCE_LETTERS)[:, None]
-            fits = _shortfall(model.weights, means, letters[:, None]) <= model.allowed
+            fits = _shortfall(usual, means, letters[:, None]) <= model.allowed
             found += [list(one) if count else None for one, count in zip(scaled, letters)]
             fitting += [one if count else None for one, count in zip(fits.tolist(), letters)]
         columns = [pa.array(found, pa.list_(pa.float64())), pa.array(fitting, pa.list_(pa.bool_()))]

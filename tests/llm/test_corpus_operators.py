@@ -276,6 +276,12 @@ def test_languages(spark, nothing):
     assert empty.count() == 0
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = [(f"the river and thing {k}", "en") for k in range(400)] + [("der Fluss und nicht", "de"), ("la maison et", "fr")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert learn_languages(labelled, documents=20).languages == ("de", "en", "fr")
+
+
 def test_texts_in_no_known_language_are_undecided(spark):
     rng = random.Random(8)
     words = {"en": "the of and which thing river under quiet winter lamps".split(), "de": "der und nicht schon ein über Brücke ruhig Winter Stadt".split()}
