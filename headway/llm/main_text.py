@@ -23,8 +23,9 @@ WINDOW_LINES = 3
 # this share of the longest run's text.
 RUN_SHARE = 0.3
 
-# Elements whose content is no text of the page.
-_HIDDEN = "script style noscript template svg math iframe object canvas head title select textarea".split()
+# Elements whose content is no text of the page. What a head may hold is among
+# them, so it needs no end tag: its first other element or text is the page's.
+_HIDDEN = "script style noscript template svg math iframe object canvas title select textarea".split()
 # Elements that stand around an article.
 _FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
 # Elements that don't end a line of text.
@@ -118,7 +119,7 @@ def page_lines(html: str) -> list[Line]:
             open_elements.append((tag, furniture, article))
             if tag in ("article", "main"):
                 article = True
-            elif tag not in ("html", "body"):
+            elif tag not in ("html", "head", "body"):
                 furniture = furniture or tag in _FURNITURE or _names_furniture(found["rest"])
     add(html[place:])
     end_line()

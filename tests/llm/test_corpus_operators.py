@@ -214,6 +214,11 @@ def test_main_text(spark):
     assert extract_main_text(rows.where("false")).count() == 0
 
 
+def test_main_text_of_a_page_without_end_of_head():
+    assert main_text("<html><head class=nav><meta charset=utf-8><title>T</title><style>p{}</style><body><p>Text.</p>") == "Text."
+    assert main_text("<head><title>T</title><link href=x><p>Text.<p>More.") == "Text. More."
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = []
