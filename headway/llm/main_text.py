@@ -2,8 +2,9 @@
 
 Markup is stripped to lines of text, one for each block. Menus, adverts and
 other furniture weigh nothing; so does everything outside the article, where a
-page marks one. Summed over a sliding window of lines, the weights surge where
-the article begins and dive where it ends. The text between is kept.
+page marks one. Summed over a sliding window of lines, the weights first surge
+where the article begins and last dive where it ends. All text with weight
+between is kept.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pyspark.sql import DataFrame
 
 # Lines that the sliding window spans.
 WINDOW_LINES = 3
-# Of a page without a marked article, a run of lines is kept if it has at least
-# this share of the longest run's text.
-RUN_SHARE = 0.3
 
 # Elements whose content is no text of the page. What a head may hold is among
 # them, so it needs no end tag: its first other element or text is the page's.
@@ -139,16 +137,9 @@ def main_text(html: str | None) -> str:
             for line in lines
         ]
     )
-    # Window sums over the lines up to each one; a surge leaves zero, a dive returns to it.
-    sums = np.convolve(weights, np.ones(WINDOW_LINES, dtype=int))[: len(lines)]
-    filled = np.concatenate(([0], (sums > 0).astype(int), [0]))
-    surges, dives = np.flatnonzero(np.diff(filled) == 1), np.flatnonzero(np.diff(filled) == -1)
-    lengths = [int(weights[surge:dive].sum()) for surge, dive in zip(surges, dives)]
-    kept = []
-    for surge, dive, length in zip(surges, dives, lengths):
-        if marked or length >= RUN_SHARE * max(lengths):
-            kept += [lines[k].text for k in range(surge, dive) if weights[k]]
-    return " ".join(kept)
+    # Window sums over the lines up to each one; the first surge leaves zero, the last dive returns to it.
+    inside = np.flatnonzero(np.convolve(weights, np.ones(WINDOW_LINES, dtype=int))[: len(lines)])
+    return " ".join(lines[k].text for k in range(inside[0], inside[-1] + 1) if weights[k]) if len(inside) else ""
 
 
 def extract_main_text(

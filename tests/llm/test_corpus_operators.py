@@ -219,6 +219,11 @@ def test_main_text_of_a_page_without_end_of_head():
     assert main_text("<head><title>T</title><link href=x><p>Text.<p>More.") == "Text. More."
 
 
+def test_main_text_keeps_a_short_end_after_adverts():
+    page = f"<p>{'A long story. ' * 20}</p>" + "<div class=ad>Buy</div><div><a href=x>Menu</a></div>" * 3 + "<p>The end.</p>"
+    assert main_text(page) == "A long story. " * 20 + "The end."
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = []
