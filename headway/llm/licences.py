@@ -1,14 +1,15 @@
 """Finding licence statements and notices in documents.
 
-Every line of a text, and every paragraph of several lines, is compared with
-licence templates by the Dice coefficient of their word pairs: twice the number
-of common pairs, divided by the pairs of both. Two sets of very different size
-can't reach a high coefficient, so a template is compared only with parts of a
-fitting size. It is all column expressions over literal templates; no join.
+Stretches of a text about as long as a licence template are compared with it by
+the Dice coefficient of their word pairs: twice the number of common pairs,
+divided by the pairs of both. A stretch can't be like a template without some of
+its longest words, so only places around these are compared. It is all column
+expressions over literal templates; no join.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -61,9 +62,26 @@ TEMPLATES = (
 SEPARATORS = r"(?:[^\p{L}\p{N}.]|\.(?!\d))+"
 
 
-def _template_pairs(text: str) -> list[str]:
-    words = re.sub(r"(?:[^\w.]|_|\.(?!\d))+", " ", text.lower()).split()
-    return sorted({f"{one} {other}" for one, other in zip(words, words[1:])})
+def _template_words(text: str) -> list[str]:
+    return re.sub(r"(?:[^\w.]|_|\.(?!\d))+", " ", text.lower()).split()
+
+
+def _stretches(words: list[str], least: float) -> list[dict]:
+    """Where a stretch like the template begins and how long it is, seen from
+    each of its longest words. These touch so many pairs that without them the
+    rest is less than the share ``least``."""
+    pairs = set(zip(words, words[1:]))
+    signs: set[str] = set()
+    for word in sorted(set(words), key=lambda one: (-len(one), one)):
+        if sum(not signs.isdisjoint(pair) for pair in pairs) > (1 - least) * len(pairs):
+            break
+        signs.add(word)
+    sizes = {len(words) + change for part in (8, 4) for change in (0, len(words) // part, -(len(words) // part))}
+    return [
+        {"word": word, "before": place, "size": size}
+        for place, word in enumerate(words) if word in signs
+        for size in sorted(sizes) if size > 1
+    ]
 
 
 def _pairs(words: Column) -> Column:
@@ -82,51 +100,55 @@ def scan_licences(
     text_col: str = "text",
 ) -> DataFrame:
     """Licences that documents state: rows ``(id, licence, dice, statements)``
-    with the best coefficient and the number of matching lines or paragraphs.
+    with the best coefficient and the number of matching stretches.
 
-    A part of a text counts for the template it is most like, from
-    ``similarity`` on; of equal ones, for the last licence by name. Case,
-    punctuation and white space don't matter. Paragraphs end at empty lines.
-    NULL and empty texts state nothing, nor do lines of a single word. Rows
-    with the same id are told together.
+    A stretch counts from ``similarity`` on. Of overlapping ones only that with
+    the most common pairs counts; of equal ones the likest, then the last
+    licence by name. Case, punctuation, white space and line ends don't matter,
+    so statements are found in comments and running text too. NULL and empty
+    texts state nothing. Rows with the same id are told together.
     """
-    wanted = [(name, pairs) for name, text in templates if (pairs := _template_pairs(text))]
+    wanted = [(name, words) for name, text in templates if len(words := _template_words(text)) > 1]
     if not wanted:
         raise ValueError("at least one template needs two words")
-    least, most = similarity / (2 - similarity), (2 - similarity) / similarity
-    low = min(len(pairs) for _, pairs in wanted) * least
-    known = F.array(
-        *(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs")) for name, pairs in wanted)
+    least = similarity / (2 - similarity)
+    known = [
+        {"licence": name, "pairs": sorted({f"{one} {other}" for one, other in zip(words, words[1:])}), **stretch}
+        for name, words in wanted for stretch in _stretches(words, least)
+    ]
+    signs = sorted({one["word"] for one in known})
+    by_word = {word: [one for one in known if one["word"] == word] for word in signs}
+    stretches = F.from_json(
+        F.lit(json.dumps(by_word)),
+        "map<string, array<struct<licence: string, pairs: array<string>, before: int, size: int>>>",
     )
-
-    def words(part: Column) -> Column:
-        return F.split(F.trim(F.regexp_replace(F.lower(part), SEPARATORS, " ")), " ")
-
-    def best(pairs: Column) -> Column:
-        """The likest template of a fitting size, NULL if there is none."""
-        fitting = F.filter(known, lambda one: F.size(pairs).between(F.size(one["pairs"]) * least, F.size(one["pairs"]) * most))
-
-        def likeness(one: Column) -> Column:
-            common = F.size(F.array_intersect(pairs, one["pairs"]))
-            dice = 2 * common / (F.size(pairs) + F.size(one["pairs"]))
-            return F.struct(dice.alias("dice"), one["licence"].alias("licence"))
-
-        return F.array_max(F.filter(F.transform(fitting, likeness), lambda one: one["dice"] >= similarity))
-
-    text = F.col(text_col)
-
-    def is_notice(part: Column) -> Column:
-        """Several lines, each told once; repeated statements are found line by line."""
-        lines = F.split(part, "\n")
-        return (F.size(lines) > 1) & (F.size(F.array_distinct(lines)) == F.size(lines))
-
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), is_notice)
-    # Repeated pairs shrink a part, so only the lower bound holds for its words.
-    parts = F.filter(F.transform(F.concat(F.split(text, "\n"), paragraphs), words), lambda part: F.size(part) > low)
-    found = F.transform(F.transform(parts, _pairs), best)
-    # Exploding keeps the steps above from being repeated for a filter on their result.
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text_col)), SEPARATORS, " ")), " ")
+
+    def likeness(place: Column, one: Column) -> Column:
+        start = F.greatest(place - one["before"], F.lit(0))
+        pairs = _pairs(F.slice("words", start + 1, one["size"]))
+        common = F.size(F.array_intersect(pairs, one["pairs"]))
+        dice = 2 * common / (F.size(pairs) + F.size(one["pairs"]))
+        return F.struct(
+            common.alias("common"), dice.alias("dice"), one["licence"].alias("licence"),
+            start.alias("start"), (start + one["size"]).alias("end"),
+        )
+
+    def apart(kept: Column, one: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (one["start"] < other["end"]) & (other["start"] < one["end"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(one)))
+
+    # Exploding keeps each step from being repeated for every use of its result.
+    split = docs.select(F.col(id_col).alias("id"), F.explode(F.array(words)).alias("words"))
+    places = F.filter(F.transform("words", lambda word, k: F.when(word.isin(signs), k)), lambda k: k.isNotNull())
+    found = F.flatten(
+        F.transform(places, lambda k: F.transform(stretches[F.get("words", k)], lambda one: likeness(k, one)))
+    )
+    like = F.filter(found, lambda one: one["dice"] >= similarity)
+    hits = split.where(F.arrays_overlap("words", F.array(*map(F.lit, signs)))).select("id", F.explode(F.array(like)).alias("like"))
+    best = F.aggregate(F.sort_array("like", asc=False), F.filter("like", lambda one: F.lit(False)), apart)
     return (
-        docs.select(F.col(id_col).alias("id"), F.explode(F.filter(found, lambda one: one.isNotNull())).alias("best"))
+        hits.select("id", F.explode(best).alias("best"))
         .groupBy(F.col("id").alias(id_col), F.col("best.licence").alias("licence"))
         .agg(F.max("best.dice").alias("dice"), F.count("*").alias("statements"))
     )

@@ -20,7 +20,7 @@ from headway.llm.decontaminate import find_leaks, without_leaks
 from headway.llm.hilbert import hilbert_index, shard_documents
 from headway.llm.jaccard_join import jaccard_components, link_region, slice_signatures, without_near_duplicates
 from headway.llm.languages import identify_languages, learn_languages, page_evidence
-from headway.llm.licences import scan_licences
+from headway.llm.licences import TEMPLATES, scan_licences
 from headway.llm.main_text import extract_main_text, main_text
 from headway.llm.near_vectors import near_vectors
 from headway.llm.token_files import pack, read_token_files, text_ids, token_ids, unpack, write_token_files
@@ -200,6 +200,16 @@ def test_licences(spark, docs, nothing):
     assert scan_licences(docs).count() == scan_licences(nothing).count() == 0
 
 
+def test_licences_in_comments_and_running_text(spark):
+    gpl, mit = (next(text for name, text in TEMPLATES if name == one and len(text) > 200) for one in ("GPL-3.0", "MIT"))
+    comment = "#\n# " + gpl.replace(": ", ":\n# ").replace(" GNU", "\n# GNU") + "\n#\nimport os"
+    header = "# Copyright of someone\n#\n# " + mit.replace(", ", ",\n# ") + "\n#\n# The rest of the header\n" + "more = words\n" * 40
+    prose = "We wrote it last year. It is released under the MIT License. and everyone may read it at home."
+    held = [(1, comment), (2, header), (3, prose), (4, f"{mit} {mit}")]
+    found = scan_licences(spark.createDataFrame(held, "doc_id long, text string")).collect()
+    assert {(row["doc_id"], row["licence"], row["statements"]) for row in found} == {(1, "GPL-3.0", 1), (2, "MIT", 1), (3, "MIT", 1), (4, "MIT", 2)}
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy</div>"
