@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.alignment import align_tokens
 from headway.llm.bpe import decode_ids, encode_texts
+from headway.llm.byte_pairs import decode_bytes, encode_bytes
 from headway.llm.decontaminate import find_leaks
 from headway.llm.hilbert import shard_documents
 from headway.llm.jaccard_join import jaccard_components
@@ -115,3 +117,25 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve",
     )
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids by a rank file for many languages,
+    and of the bytes that they decode to."""
+    path = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    decoded = decode_bytes(encode_bytes(corpus_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model match in
+    every document, with a digest of the matching groups."""
+    paths = [vocabulary_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(corpus_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(*aligned.columns[:-1], digest.alias("groups_sha256"))
