@@ -10,7 +10,7 @@ from headway.plans.gold import route_reliability, stop_reliability
 from headway.settings import DEFAULT_AS_OF
 
 
-def _metrics_sql(key: str) -> str:
+def metrics_sql(key: str) -> str:
     """Published metrics per (key, bucket) over a ``silver`` relation, from exact integer sums."""
     return f"""
 g AS (
@@ -37,7 +37,7 @@ m AS (
 
 
 GOLD_ROUTE_RELIABILITY_SQL = f"""
-WITH silver AS ({SILVER_STOP_EVENTS_SQL}), {_metrics_sql('route_id')}
+WITH silver AS ({SILVER_STOP_EVENTS_SQL}), {metrics_sql('route_id')}
 SELECT route_id, day_type, hour_bucket, CAST(score_1_to_5 AS DOUBLE) AS score_1_to_5, pct_on_time,
   avg_delay_minutes, CAST(delay_stddev_minutes AS DOUBLE) AS delay_stddev_minutes,
   CAST(0.0 AS DOUBLE) AS cancellation_rate, sample_size, last_updated
@@ -45,7 +45,7 @@ FROM m
 """
 
 GOLD_STOP_RELIABILITY_SQL = f"""
-WITH silver AS ({SILVER_STOP_EVENTS_SQL}), {_metrics_sql('stop_id')},
+WITH silver AS ({SILVER_STOP_EVENTS_SQL}), {metrics_sql('stop_id')},
 stops AS ({TIMETABLE_STOPS_SQL})
 SELECT m.stop_id, stops.stop_name, stops.stop_lat, stops.stop_lon, day_type, hour_bucket,
   CAST(score_1_to_5 AS DOUBLE) AS score_1_to_5, pct_on_time, avg_delay_minutes,

@@ -35,14 +35,20 @@ def _decimal(col: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
-TIMETABLE_STOP_TIMES_SQL = f"""
+
+def typed_stop_times_sql(snapshot: str) -> str:
+    """Typed stop times of the snapshot that a query names."""
+    return f"""
 SELECT snapshot_id, NULLIF(trip_id, '') AS trip_id, NULLIF(stop_id, '') AS stop_id,
   {_digits('stop_sequence')} AS stop_sequence,
   NULLIF(arrival_time, '') AS arrival_time, NULLIF(departure_time, '') AS departure_time,
   {_clock_seconds('arrival_time')} AS arrival_seconds
-FROM tt_stop_times WHERE snapshot_id = ({NEWEST_TIMETABLE_SQL})
+FROM tt_stop_times WHERE snapshot_id = ({snapshot})
 """
 
+
+TIMETABLE_STOP_TIMES_SQL = typed_stop_times_sql(NEWEST_TIMETABLE_SQL)
+
 TIMETABLE_TRIPS_SQL = f"""
 SELECT snapshot_id, NULLIF(trip_id, '') AS trip_id, NULLIF(route_id, '') AS route_id,
   NULLIF(service_id, '') AS service_id

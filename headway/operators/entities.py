@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _bronze(entities: DataFrame, files: DataFrame, payload: str) -> DataFrame:
+def _bronze(entities: DataFrame, files: DataFrame, payload: str, carry: tuple[str, ...] = ()) -> DataFrame:
     headers = files.select(
-        F.col("file_path").alias("_file"), F.col("header").getField("timestamp").alias("feed_timestamp")
+        F.col("file_path").alias("_file"), F.col("header").getField("timestamp").alias("feed_timestamp"), *carry
     )
     joined = entities.join(headers, F.col("file_path") == F.col("_file"), "left")
     return joined.select(
@@ -16,13 +16,15 @@ def _bronze(entities: DataFrame, files: DataFrame, payload: str) -> DataFrame:
         F.col("entity.id").alias("entity_id"),
         F.col("entity").getField(payload).alias(payload),
         F.col("file_path").alias("source_file"),
+        *carry,
     )
 
 
-def trip_update_entities(entities: DataFrame, files: DataFrame) -> DataFrame:
+def trip_update_entities(entities: DataFrame, files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bronze trip updates from landed entity rows and their files:
-    ``feed_timestamp, entity_id, trip_update, source_file``. Nothing is cleaned."""
-    return _bronze(entities, files, "trip_update")
+    ``feed_timestamp, entity_id, trip_update, source_file``, then the columns of
+    ``files`` named in ``carry``. Nothing is cleaned."""
+    return _bronze(entities, files, "trip_update", carry)
 
 
 def vehicle_entities(entities: DataFrame, files: DataFrame) -> DataFrame:

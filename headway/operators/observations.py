@@ -16,19 +16,21 @@ def identified_observations(bronze: DataFrame) -> DataFrame:
     return bronze.filter(trip.getField("route_id").isNotNull() & trip.getField("trip_id").isNotNull())
 
 
-def stop_observations(bronze: DataFrame) -> DataFrame:
+def stop_observations(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per stop-time update of an identified trip.
 
     Delay and observed time each prefer the arrival and fall back to the
     departure, independently of each other. ``start_date`` becomes
     ``service_date`` unchanged. Columns: ``feed_timestamp, route_id, trip_id,
-    service_date, stop_id, stop_sequence, delay_seconds, observed_time_unix``."""
+    service_date, stop_id, stop_sequence, delay_seconds, observed_time_unix``,
+    then those of ``bronze`` named in ``carry``."""
     rows = identified_observations(bronze).select(
         integer_text(F.col("feed_timestamp")).alias("feed_timestamp"),
         F.col("trip_update.trip.route_id").alias("route_id"),
         F.col("trip_update.trip.trip_id").alias("trip_id"),
         F.col("trip_update.trip.start_date").alias("service_date"),
         F.explode("trip_update.stop_time_update").alias("u"),
+        *carry,
     )
     return rows.select(
         "feed_timestamp",
@@ -39,6 +41,7 @@ def stop_observations(bronze: DataFrame) -> DataFrame:
         F.col("u.stop_sequence").cast("int").alias("stop_sequence"),
         F.coalesce(F.col("u.arrival.delay"), F.col("u.departure.delay")).cast("int").alias("delay_seconds"),
         integer_text(F.coalesce(F.col("u.arrival.time"), F.col("u.departure.time"))).alias("observed_time_unix"),
+        *carry,
     )
 
 

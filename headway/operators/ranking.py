@@ -96,9 +96,10 @@ def reliability_table(
     return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def search_stops(stop_scores: DataFrame, text: str = "", limit: int = 20) -> DataFrame:
+def search_stops(stop_scores: DataFrame, text: str = "", limit: int | None = 20) -> DataFrame:
     """Scored stops whose name contains the text, ignoring case, each stop once
-    with its first matching identity (NULLs last), the first ``limit`` by id."""
+    with its first matching identity (NULLs last), the first ``limit`` by id; all
+    of them, in no order, without a limit."""
     typed = needle(text)
     rows = stop_scores.filter(F.col("stop_id").isNotNull())
     if typed:
@@ -107,11 +108,8 @@ def search_stops(stop_scores: DataFrame, text: str = "", limit: int = 20) -> Dat
     for c in ("stop_name", "stop_lat", "stop_lon"):
         parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
     first = rows.groupBy("stop_id").agg(F.min(F.struct(*parts)).alias("_id"))
-    return (
-        first.select("stop_id", "_id.stop_name", "_id.stop_lat", "_id.stop_lon")
-        .orderBy("stop_id")
-        .limit(limit)
-    )
+    found = first.select("stop_id", "_id.stop_name", "_id.stop_lat", "_id.stop_lon")
+    return found if limit is None else found.orderBy("stop_id").limit(limit)
 
 
 def with_score_band(scores: DataFrame) -> DataFrame:

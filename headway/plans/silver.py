@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.functions.time_buckets import day_type_from_flags, hour_bucket
 from headway.functions.timetable import service_day_start
 from headway.operators.joins import attach_service, attach_stop_times
-from headway.operators.observations import plausible_delays, stop_observations
+from headway.operators.observations import identified_observations, plausible_delays, stop_observations
 from headway.settings import DEFAULTS, Settings
 from headway.sources.timetable import Timetable
 
@@ -27,34 +27,36 @@ STOP_EVENT_COLUMNS = (
 )
 
 
-def events_from_observations(
-    obs: DataFrame, timetable: Timetable, tz: str | None = None, settings: Settings = DEFAULTS
+def stop_events(
+    bronze: DataFrame,
+    timetable: Timetable,
+    tz: str | None = None,
+    settings: Settings = DEFAULTS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Stop events from stop observations and one timetable snapshot.
-
-    Implausible and missing delays are dropped before the joins. The
-    scheduled arrival is midnight of the service date in ``tz`` plus the
-    timetabled clock time; the observed arrival is the feed's own time, else
-    the scheduled arrival plus the delay. Day type comes from the calendar
-    flags and the hour bucket from the observed arrival's hour in ``tz``.
+    """The silver table from bronze trip updates and one timetable snapshot,
+    with the columns of ``bronze`` named in ``carry``.
+
+    Service days depend on the trip only, so they are joined before trip updates
+    are split into stops. Implausible and missing delays are dropped before stop
+    times are joined. The scheduled arrival is midnight of the service date in
+    ``tz`` plus the timetabled clock time; the observed arrival is the feed's own
+    time, else the scheduled arrival plus the delay. Day type comes from the
+    calendar flags and the hour bucket from the observed arrival's hour in ``tz``.
     Nothing is deduplicated: a stop reported in twenty polls counts twenty times."""
     tz = tz or settings.batch_tz
-    kept = plausible_delays(obs, settings)
-    with_times = attach_stop_times(kept, timetable.stop_times())
-    with_days = attach_service(with_times, timetable.trips(), timetable.calendar())
+    identified = identified_observations(bronze).withColumn("trip_id", F.col("trip_update.trip.trip_id"))
+    with_days = attach_service(identified, timetable.trips(), timetable.calendar())
+    observed = plausible_delays(stop_observations(with_days, ("saturday", "sunday", *carry)), settings)
+    with_times = attach_stop_times(observed, timetable.stop_times())
     scheduled = service_day_start(F.col("service_date"), tz) + F.col("arrival_seconds")
     return (
-        with_days.withColumn("scheduled_arrival_unix", scheduled.cast("bigint"))
+        with_times.withColumn("scheduled_arrival_unix", scheduled.cast("bigint"))
         .withColumn(
             "observed_arrival_unix",
             F.coalesce(F.col("observed_time_unix"), F.col("scheduled_arrival_unix") + F.col("delay_seconds")),
         )
         .withColumn("day_type", day_type_from_flags(F.col("saturday"), F.col("sunday")))
         .withColumn("hour_bucket", hour_bucket(F.col("observed_arrival_unix"), tz))
-        .select(*STOP_EVENT_COLUMNS)
+        .select(*STOP_EVENT_COLUMNS, *carry)
     )
-
-
-def stop_events(bronze: DataFrame, timetable: Timetable, tz: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """The silver table from bronze trip updates (see ``events_from_observations``)."""
-    return events_from_observations(stop_observations(bronze), timetable, tz, settings)

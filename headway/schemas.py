@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-
     DoubleType,
     IntegerType,
     LongType,
@@ -154,6 +153,14 @@ STAGE_COUNTS = _struct(
     ("confident_rows", LongType()),
 )
 
+TIMETABLE_CHANGES = _struct(
+    ("trip_id", StringType()),
+    ("route_id", StringType()),
+    ("change", StringType()),
+    ("retimed_stops", LongType()),
+    ("replaced_stops", LongType()),
+)
+
 TIMETABLE_LINES = _struct(
     ("snapshot_id", LongType()),
     ("member", StringType()),
@@ -174,6 +181,7 @@ __all__ = [
     "STAGE_COUNTS",
     "STOP_EVENTS",
     "STOP_SCORES",
+    "TIMETABLE_CHANGES",
     "TIMETABLE_LINES",
     "TRIP_UPDATE",
     "VEHICLE",

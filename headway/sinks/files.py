@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway import schemas
+from headway.versions import next_version
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -76,16 +77,30 @@ def append_snapshots(documents: DataFrame, root: str, files: int | None = None)
 
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replaces a stored table."""
-    df.write.format(fmt).mode("overwrite").save(path)
+    """Replaces a stored table. Readers (``read_layer``) see the old version
+    until the new one is complete."""
+    with next_version(df.sparkSession, path) as version:
+        df.write.format(fmt).save(version)
 
 
 def write_stop_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replaces the stop-event table, partitioned by ``service_date``.
+    """Replaces the stop-event table as ``write_layer`` does, partitioned by
+    ``service_date``.
 
     A rebalance on the partition column groups each day's rows into few
     files, while adaptive execution splits a day too large for one task."""
-    df.hint("rebalance", "service_date").write.format(fmt).mode("overwrite").partitionBy("service_date").save(path)
+    with next_version(df.sparkSession, path) as version:
+        df.hint("rebalance", "service_date").write.format(fmt).partitionBy("service_date").save(version)
+
+
+def land_timetables(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame, stops: DataFrame, root: str) -> None:
+    """Writes every timetable snapshot as a folder ``<snapshot_id>`` with one
+    folder of CSV files for each of the four tables (see ``read_timetable_csv``).
+    NULL is an empty field and empty text a quoted one."""
+    for name, table in (("stop_times", stop_times), ("trips", trips), ("calendar", calendar), ("stops", stops)):
+        for row in table.select("snapshot_id").distinct().collect():
+            snapshot = table.where(F.col("snapshot_id") == row["snapshot_id"]).drop("snapshot_id")
+            snapshot.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/{row['snapshot_id']}/{name}")
 
 
 def export_scores_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -1,4 +1,4 @@
-"""Access to the landed Parquet tables of a deployment, by name."""
+"""Access to what a deployment has landed: Parquet tables by name, or files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators.entities import snapshot_entities, trip_update_entities, vehicle_entities
+from headway.sources.feeds import read_snapshots
+from headway.sources.timetable import Timetable, landed_timetable
+
 FEED_TABLES = ("rt_feed_files", "rt_trip_updates", "rt_vehicle_positions")
 TIMETABLE_TABLES = ("tt_stop_times", "tt_trips", "tt_calendar", "tt_stops")
 
@@ -61,3 +65,30 @@ class LandedTables:
 
     def entities(self, feed_type: str) -> DataFrame:
         return self.trip_updates if feed_type == "trip_updates" else self.vehicle_positions
+
+    def bronze(self, payload: str) -> DataFrame:
+        """Bronze rows of the feed that carries ``payload``."""
+        if payload == "trip_update":
+            return trip_update_entities(self.trip_updates, self.feed_files)
+        return vehicle_entities(self.vehicle_positions, self.feed_files)
+
+    def timetable(self) -> Timetable:
+        return Timetable.from_tables(self)
+
+
+class LandedFiles:
+    """Feed snapshots landed as JSON documents under one folder, and timetables
+    as folders of CSV files under another, with nothing stored as tables yet."""
+
+    def __init__(self, spark: SparkSession, snapshots_root: str, timetables_root: str):
+        self.spark = spark
+        self.snapshots_root = snapshots_root
+        self.timetables_root = timetables_root
+
+    def bronze(self, payload: str) -> DataFrame:
+        """Bronze rows of the feed that carries ``payload``."""
+        feed_type = "trip_updates" if payload == "trip_update" else "vehicle_positions"
+        return snapshot_entities(read_snapshots(self.spark, self.snapshots_root, feed_type), payload)
+
+    def timetable(self) -> Timetable:
+        return landed_timetable(self.spark, self.timetables_root)

@@ -8,12 +8,14 @@ download (greatest ``snapshot_id``) is applied to all feed history.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.text import blank_to_null, decimal_text, digits_text
 from headway.functions.timetable import timetable_seconds
+from headway.sources.layers import read_csv_text
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -22,19 +24,22 @@ class NoTimetableError(RuntimeError):
     """Raised when no timetable snapshot has been landed."""
 
 
+def newest_snapshot_ids(*tables: DataFrame, count: int) -> list[int]:
+    """The greatest ``count`` distinct snapshot ids over the given timetable
+    tables, or as many as there are, newest first. None at all is an error."""
+    ids = reduce(DataFrame.unionByName, [table.select("snapshot_id") for table in tables])
+    newest = ids.dropna().distinct().orderBy(F.desc("snapshot_id")).limit(count).collect()
+    if not newest:
+        raise NoTimetableError("no timetable snapshot has been landed")
+    return [int(row["snapshot_id"]) for row in newest]
+
+
 def newest_snapshot_id(*tables: DataFrame) -> int:
     """The greatest ``snapshot_id`` over the given timetable tables.
 
     One scalar is fetched so that every later timetable scan filters on a
     literal, which Parquet readers push down to row-group statistics."""
-    ids = None
-    for table in tables:
-        one = table.select("snapshot_id")
-        ids = one if ids is None else ids.unionByName(one)
-    latest = ids.agg(F.max("snapshot_id").alias("m")).collect()[0]["m"] if ids is not None else None
-    if latest is None:
-        raise NoTimetableError("no timetable snapshot has been landed")
-    return int(latest)
+    return newest_snapshot_ids(*tables, count=1)[0]
 
 
 def _text(col: str):
@@ -123,20 +128,32 @@ class Timetable:
         return stops(self.raw_stops, self.snapshot_id)
 
 
-def read_timetable_csv(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Reads ``<root>/<snapshot_id>/<table>.txt`` files by header name, every
-    column as text, tagged with the ``snapshot_id`` of their directory.
+def read_timetable_csv(spark: SparkSession, root: str, table: str, snapshot_id: int) -> DataFrame:
+    """One table of the snapshot folder ``<root>/<snapshot_id>``, either a file
+    ``<table>.txt`` or a folder ``<table>`` of CSV files, read by header name with
+    every column as text.
 
     The result has the shape of the stored ``tt_*`` tables, so the typed
     readers above apply unchanged. Doubled quotes and a byte-order mark are
     handled by the CSV reader."""
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(f"{root.rstrip('/')}/*/{table}.txt")
-    )
-    snapshot = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1).try_cast("bigint")
-    return raw.withColumn("snapshot_id", snapshot)
+    raw = read_csv_text(spark, f"{root.rstrip('/')}/{int(snapshot_id)}/{{{table},{table}.txt}}")
+    return raw.withColumn("snapshot_id", F.lit(int(snapshot_id)))
+
+
+def newest_timetable_folder(spark: SparkSession, root: str) -> int:
+    """The greatest all-digit folder name under ``root``. Only names are listed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = store.listStatus(path) if store.exists(path) else []
+    names = [one.getPath().getName() for one in found if one.isDirectory()]
+    if not any(map(str.isdecimal, names)):
+        raise NoTimetableError(f"no timetable folder under {root}")
+    return max(int(name) for name in names if name.isdecimal())
+
+
+def landed_timetable(spark: SparkSession, root: str) -> Timetable:
+    """The newest timetable among the snapshot folders under ``root``."""
+    newest = newest_timetable_folder(spark, root)
+    names = ("stop_times", "trips", "calendar", "stops")
+    return Timetable.at(newest, *(read_timetable_csv(spark, root, name, newest) for name in names))

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from headway.jobs import events, live, reports, scores, timetable
+from headway.jobs import arrivals, coverage, events, live, reports, scores, serving, timetable
 
 from .compare import TABLES, assert_same_rows
 
@@ -47,6 +47,13 @@ PAIRS = {
     "live_vehicle_scores": (live.live_vehicle_scores, live.LIVE_VEHICLE_SCORES_SQL),
     "route_text_filter": (live.route_text_filter, live.ROUTE_TEXT_FILTER_SQL),
     "vehicle_map_view": (live.vehicle_map_view, live.VEHICLE_MAP_VIEW_SQL),
+    "last_reports": (arrivals.last_reports, arrivals.LAST_REPORTS_SQL),
+    "delay_by_segment": (arrivals.delay_by_segment, arrivals.DELAY_BY_SEGMENT_SQL),
+    "prediction_accuracy": (arrivals.prediction_accuracy, arrivals.PREDICTION_ACCURACY_SQL),
+    "event_weighted_scores": (arrivals.event_weighted_scores, arrivals.EVENT_WEIGHTED_SCORES_SQL),
+    "unreported_trips": (coverage.unreported_trips, coverage.UNREPORTED_TRIPS_SQL),
+    "timetable_changes": (coverage.timetable_changes, coverage.TIMETABLE_CHANGES_SQL),
+    "serve_stored_scores": (serving.serve_stored_scores, serving.SERVED_ANSWERS_SQL),
 }
 
 
