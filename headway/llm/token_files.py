@@ -13,6 +13,7 @@ before it.
 from __future__ import annotations
 
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,6 +88,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(totals[used])], names=["token", "uses"])
 
 
+def _place(number, mark: int) -> tuple:
+    """A key that orders ids as Spark does, NULL first."""
+    return number is not None, number, mark
+
+
+def _part_begins(encoded: DataFrame) -> list[tuple]:
+    """The least key of each range of about equal row counts, as many ranges as
+    the table has splits. Only ids and checksums are read."""
+    keys = encoded.select("id", "mark")
+    ranges = keys.repartitionByRange(max(1, encoded.rdd.getNumPartitions()), "id", "mark")
+    least = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("id", "mark")).alias("least"))
+    return sorted(_place(*row["least"]) for row in least.select("least").collect())
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -94,14 +109,14 @@ def write_token_files(
     files to ``folder``, which must not exist.
 
     A NULL or empty text has only the end id. Rows with a NULL id come first;
-    of rows with the same id, the order is that of their packed tokens. The
-    vocabulary file must suit ``count_tokens``. Ranks are kept in memory: one
+    of rows with the same id, the order is that of a checksum of their tokens, so
+    that very many of them can be split over several parts. The vocabulary file must suit ``count_tokens``. Ranks are kept in memory: one
     number for each id of the vocabulary."""
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = settle(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
             _encoded(tokenizer_path, end_id), f"id {kind}, ids binary"
-        ),
+        ).withColumn("mark", F.crc32("ids")),
         "token-ids",
     )
     uses = encoded.select("ids").mapInArrow(_counted, "token long, uses long").groupBy("token").agg(F.sum("uses"))
@@ -111,19 +126,23 @@ def write_token_files(
     rank_of = np.zeros(max(by_use, default=0) + 1, dtype=np.uint32)
     rank_of[by_use] = np.arange(len(by_use), dtype=np.uint32)
     shared = spark.sparkContext.broadcast(rank_of)
+    begins = _part_begins(encoded)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = [np.frombuffer(ids.as_buffer(), dtype=np.uint32) for ids in batch.column(1)]
             coded = [pack(shared.value[one]) for one in tokens]
+            keys = map(_place, batch.column(0).to_pylist(), batch.column(2).to_pylist())
             yield pa.record_batch(
                 [
                     batch.column(0),
+                    batch.column(2),
+                    pa.array([bisect_right(begins, key) - 1 for key in keys], pa.int32()),
                     pa.array(map(len, tokens), pa.int64()),
                     pa.array([control for control, _ in coded], pa.binary()),
                     pa.array([data for _, data in coded], pa.binary()),
                 ],
-                names=["id", "n_tokens", "control", "data"],
+                names=["id", "mark", "part", "n_tokens", "control", "data"],
             )
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +153,13 @@ def write_token_files(
             before = int(ends[-1]) if len(ends) else before
             yield pa.record_batch([*batch.columns, starts], names=[*batch.schema.names, "offset"])
 
-    rows = f"id {kind}, n_tokens long, control binary, data binary"
+    rows = f"id {kind}, mark long, part int, n_tokens long, control binary, data binary"
     (
         encoded.mapInArrow(packed, rows)
-        .repartitionByRange("id", "data")
-        .sortWithinPartitions("id", "data")
-        .withColumn("part", F.spark_partition_id())
-        .mapInArrow(placed, f"{rows}, part int, offset long")
+        .repartitionById(max(1, len(begins)), "part")
+        .sortWithinPartitions("id", "mark", "data")
+        .mapInArrow(placed, f"{rows}, offset long")
+        .drop("mark")
         .write.parquet(f"{folder}/texts")
     )
 

@@ -61,23 +61,30 @@ def parts_signs(path: str) -> bool:
     return cut is not None and all(cut.pre_tokenize_str(f"ab{sign}{sign}")[0][1] == (0, 2) for sign in SIGNS)
 
 
+def lowers(path: str) -> bool:
+    """Whether the vocabulary puts letters into lower case itself."""
+    normalizer = tokenizer(path).normalizer
+    return normalizer is not None and normalizer.normalize_str("Ab") == "ab"
+
+
 class WordMemory:
     """What ``told`` says of each word's encoding, for words seen lately."""
 
     def __init__(self, path: str, told: Callable):
         self.path, self.told = path, told
-        self.parts_signs = parts_signs(path)
+        self.parts_signs, self.lowers = parts_signs(path), lowers(path)
         self.special = [token.content for token in tokenizer(path).get_added_tokens_decoder().values()]
         self.newest: dict = {"": told(None)}
         self.older: dict = {}
 
     def cut(self, texts: list[str]) -> pa.Array:
-        """Lists of the words of each text. Signs after a word are cut off, so
-        that fewer distinct words are left, where the vocabulary cuts there too
-        and no special string can be harmed."""
+        """Lists of the words of each text. Signs after a word are cut off and A
+        to Z put into lower case, so that fewer distinct words are left, where the
+        vocabulary does so too and no special string can be harmed."""
         stored = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
         if self.parts_signs:
             apart = pc.replace_substring_regex(stored, f"([A-Za-z])([{re.escape(SIGNS)}])", r"\1 \2")
+            apart = pc.ascii_lower(apart) if self.lowers else apart
             for special in self.special:
                 apart = pc.if_else(pc.match_substring(stored, special, ignore_case=True), stored, apart)
             stored = apart
