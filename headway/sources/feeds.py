@@ -55,7 +55,7 @@ def read_snapshots(
     (``land_snapshots``) or flat (``<feed_type>/<poll_time>.json``), and
     appended batches whose documents carry ``feed_type`` and ``run_timestamp``
     (``append_snapshots``). ``source_file`` is the document's canonical name,
-    whichever layout it was read from."""
+    whichever layout it was read from, or its path where that tells no poll."""
     docs = (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
@@ -77,7 +77,10 @@ def snapshot_rows(docs: DataFrame, feed_type: str | None = None) -> DataFrame:
     tagged = (
         tagged.withColumn("feed_type", F.coalesce("_own_type", "feed_type"))
         .withColumn("poll_time", F.coalesce("_own_poll", "poll_time"))
-        .withColumn("source_file", snapshot_name(F.col("feed_type"), F.col("poll_time")))
+        .withColumn(
+            "source_file",
+            F.coalesce(snapshot_name(F.col("feed_type"), F.col("poll_time")), F.col("_metadata.file_path")),
+        )
     )
     if feed_type is not None:
         tagged = tagged.filter(F.col("feed_type") == feed_type)
