@@ -7,11 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from headway.jobs.events import SILVER_STOP_EVENTS_SQL, silver_stop_events
+from headway.jobs.events import (
+    POLLED_OBSERVATIONS_SQL,
+    SILVER_STOP_EVENTS_SQL,
+    polled_trip_updates,
+    silver_stop_events,
+)
 from headway.jobs.scores import GOLD_ROUTE_RELIABILITY_SQL, GOLD_STOP_RELIABILITY_SQL
 from headway.jobs.scores import gold_route_reliability as route_table
 from headway.jobs.scores import gold_stop_reliability as stop_table
-from headway.operators import aggregates, live, ranking
+from headway.operators import aggregates, live, observations, ranking
+from headway.session import fresh_folder
+from headway.sinks.files import write_layer
 
 DEFAULT_AT = 1762158600  # 2025-11-03 08:30:00 UTC
 
@@ -56,6 +63,29 @@ SELECT {cols} FROM r WHERE position <= {k}
 _ROUTE_COLS = ", ".join(ROUTE_RANK_COLUMNS)
 _STOP_COLS = ", ".join(STOP_RANK_COLUMNS)
 
+ROUTE_DELAY_PROFILE_SQL = f"""
+WITH silver AS ({SILVER_STOP_EVENTS_SQL}),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY route_id, day_type, hour_bucket ORDER BY delay_seconds) AS place,
+    count(*) OVER (PARTITION BY route_id, day_type, hour_bucket) AS n FROM silver)
+SELECT route_id, day_type, hour_bucket, count(*) AS n, avg(delay_seconds) AS mean_delay,
+  stddev_samp(delay_seconds) AS stddev_delay,
+  max(delay_seconds) FILTER (WHERE place = (n + 1) // 2) AS p50,
+  max(delay_seconds) FILTER (WHERE place = (9 * n + 9) // 10) AS p90,
+  max(delay_seconds) FILTER (WHERE place = (19 * n + 19) // 20) AS p95
+FROM placed GROUP BY route_id, day_type, hour_bucket
+"""
+
+IMPLAUSIBLE_DELAYS_SQL = f"""
+WITH reports AS (
+  SELECT *, delay_seconds <= -3600 AS early, delay_seconds >= 10800 AS late
+  FROM ({POLLED_OBSERVATIONS_SQL}) WHERE delay_seconds IS NOT NULL)
+SELECT route_id, trip_id, service_date, count(*) FILTER (WHERE early) AS too_early,
+  count(*) FILTER (WHERE late) AS too_late, count(*) FILTER (WHERE NOT early AND NOT late) AS plausible,
+  min(poll_time) FILTER (WHERE early OR late) AS first_poll, max(poll_time) FILTER (WHERE early OR late) AS last_poll
+FROM reports GROUP BY route_id, trip_id, service_date HAVING count(*) FILTER (WHERE early OR late) > 0
+"""
+
 BUCKET_COUNTS_SQL = f"""
 WITH silver AS ({SILVER_STOP_EVENTS_SQL})
 SELECT day_type, hour_bucket, count(*) AS event_count FROM silver GROUP BY day_type, hour_bucket
@@ -150,6 +180,20 @@ def delay_distribution(spark: SparkSession, tables_dir: str, accuracy: int = 100
     return aggregates.delay_distribution(silver_stop_events(spark, tables_dir), accuracy)
 
 
+def route_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's delays in every day type and hour bucket."""
+    return aggregates.route_delay_profile(silver_stop_events(spark, tables_dir))
+
+
+def implausible_delays(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Trips with delays that scoring drops. The reports themselves are stored for
+    review, with their source file, under ``implausible_reports``."""
+    carried = ("poll_time", "source_file")
+    reports = observations.stop_observations(polled_trip_updates(spark, tables_dir), carried)
+    write_layer(observations.implausible_delays(reports), f"{output_root or fresh_folder(spark, 'review')}/implausible_reports")
+    return observations.implausible_trips(reports)
+
+
 def bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop events per day type and hour bucket."""
     return aggregates.bucket_counts(silver_stop_events(spark, tables_dir))

@@ -40,6 +40,25 @@ def delay_distribution(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def route_delay_profile(events: DataFrame) -> DataFrame:
+    """``n, mean_delay, stddev_delay, p50, p90, p95`` of ``delay_seconds`` per
+    route, day type and hour bucket.
+
+    Percentiles are exact: plausible delays have some 14,000 different values, so
+    a group's counts by value stay small however many rows it has."""
+    d = F.col("delay_seconds")
+    shares = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
+    return events.groupBy("route_id", "day_type", "hour_bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(d).alias("mean_delay"),
+        F.stddev_samp(d).alias("stddev_delay"),
+        *[
+            F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay_seconds)").cast("int").alias(name)
+            for name, share in shares.items()
+        ],
+    )
+
+
 def bucket_counts(events: DataFrame) -> DataFrame:
     """Stop events per (day_type, hour_bucket) that occurs, ordered by both."""
     return (

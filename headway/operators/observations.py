@@ -45,6 +45,32 @@ def stop_observations(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     )
 
 
+def implausible_delays(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reports that ``plausible_delays`` drops although they have a delay."""
+    d = F.col("delay_seconds")
+    return df.filter((d <= settings.min_delay_exclusive) | (d >= settings.max_delay_exclusive))
+
+
+def implausible_trips(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per route, trip and service date with an implausible delay: how many reports
+    were ``too_early``, ``too_late`` and ``plausible``, and the ``first_poll`` and
+    ``last_poll`` of implausible ones. A trip without plausible reports was
+    probably cancelled. ``observations`` carry their ``poll_time``."""
+    d = F.col("delay_seconds")
+    early, late = d <= settings.min_delay_exclusive, d >= settings.max_delay_exclusive
+    return (
+        observations.groupBy("route_id", "trip_id", "service_date")
+        .agg(
+            F.count_if(early).alias("too_early"),
+            F.count_if(late).alias("too_late"),
+            F.count_if(~early & ~late).alias("plausible"),
+            F.min(F.when(early | late, F.col("poll_time"))).alias("first_poll"),
+            F.max(F.when(early | late, F.col("poll_time"))).alias("last_poll"),
+        )
+        .where("too_early + too_late > 0")
+    )
+
+
 def plausible_delays(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps non-NULL delays strictly between the configured bounds."""
     d = F.col("delay_seconds")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from headway import schemas
 from headway.jobs import arrivals as arrival_jobs
-from headway.jobs import events, storage
+from headway.jobs import events, reports, storage
 from headway.jobs.serving import StoredScores, served_answers
 from headway.operators import arrivals, coverage
+from headway.operators.live import stop_details
 from headway.sinks.files import append_snapshots, export_scores_csv, land_timetables, snapshot_documents, write_layer
 from headway.sources.feeds import read_snapshots
 from headway.sources.layers import read_layer, read_scores_csv
@@ -180,3 +181,20 @@ def test_csv_exports_tell_empty_text_from_null(spark, scratch):
     df = spark.createDataFrame(rows, schemas.ROUTE_SCORES)
     export_scores_csv(df, os.path.join(scratch, "csv"))
     assert spark_rows(read_scores_csv(spark, os.path.join(scratch, "csv"))) == spark_rows(df)
+
+
+def test_implausible_reports_are_stored_for_review(spark, sf001, scratch):
+    trips = reports.implausible_delays(spark, sf001, output_root=scratch)
+    stored = read_layer(spark, os.path.join(scratch, "implausible_reports"))
+    assert stored.where("source_file IS NULL OR (delay_seconds > -3600 AND delay_seconds < 10800)").count() == 0
+    assert trips.agg(F.sum(F.col("too_early") + F.col("too_late"))).first()[0] == stored.count() > 0
+
+
+def test_a_stop_document_holds_its_profile_and_arrivals_in_order(spark):
+    # Made-up stops: one with two arrivals, one without any, and arrivals without a stop.
+    profiles = spark.createDataFrame([("S", "Quay"), ("Z", "Road"), (None, "x")], "stop_id string, stop_name string")
+    profiles = profiles.withColumns({"stop_lat": F.lit(1.0), "stop_lon": F.lit(2.0), "reliability": F.array(F.lit("row"))})
+    board = [("S", 2, "T2", "R", 900, 5), ("S", 1, "T1", "R", 800, None), ("Q", 1, "T3", "R", 700, 1)]
+    board = spark.createDataFrame(board, "stop_id string, position int, trip_id string, route_id string, predicted_time bigint, delay_sec int")
+    found = {row.stop_id: (row.stop_name, row.feed_timestamp, [tuple(one) for one in row.arrivals]) for row in stop_details(profiles, board, F.lit(77)).collect()}
+    assert found == {"S": ("Quay", 77, [("T1", "R", 800, None), ("T2", "R", 900, 5)]), "Z": ("Road", 77, [])}

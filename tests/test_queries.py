@@ -47,6 +47,8 @@ PAIRS = {
     "live_vehicle_scores": (live.live_vehicle_scores, live.LIVE_VEHICLE_SCORES_SQL),
     "route_text_filter": (live.route_text_filter, live.ROUTE_TEXT_FILTER_SQL),
     "vehicle_map_view": (live.vehicle_map_view, live.VEHICLE_MAP_VIEW_SQL),
+    "route_delay_profile": (reports.route_delay_profile, reports.ROUTE_DELAY_PROFILE_SQL),
+    "implausible_delays": (reports.implausible_delays, reports.IMPLAUSIBLE_DELAYS_SQL),
     "last_reports": (arrivals.last_reports, arrivals.LAST_REPORTS_SQL),
     "delay_by_segment": (arrivals.delay_by_segment, arrivals.DELAY_BY_SEGMENT_SQL),
     "prediction_accuracy": (arrivals.prediction_accuracy, arrivals.PREDICTION_ACCURACY_SQL),
