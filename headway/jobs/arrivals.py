@@ -83,6 +83,21 @@ SELECT p.route_id, p.day_type, p.hour_bucket, CAST(p.score_1_to_5 AS DOUBLE) AS
 FROM polls p LEFT JOIN events e ON p.route_id = e.route_id AND p.day_type = e.day_type AND p.hour_bucket = e.hour_bucket
 """
 
+ROUTE_WAIT_TIMES_SQL = f"""
+WITH arrivals AS (
+  SELECT *, scheduled_arrival_unix + delay_seconds AS actual_time FROM ({LAST_REPORTS_SQL})
+  WHERE stop_id IS NOT NULL AND service_date IS NOT NULL AND scheduled_arrival_unix IS NOT NULL),
+gaps AS (
+  SELECT route_id, day_type, hour_bucket,
+    actual_time - lag(actual_time) OVER (PARTITION BY route_id, stop_id, service_date ORDER BY actual_time, trip_id) AS a,
+    scheduled_arrival_unix - lag(scheduled_arrival_unix)
+      OVER (PARTITION BY route_id, stop_id, service_date ORDER BY scheduled_arrival_unix, trip_id) AS s
+  FROM arrivals)
+SELECT route_id, day_type, hour_bucket, count(a) AS actual_gaps, count(s) AS scheduled_gaps,
+  sum(a * a) / nullif(2 * sum(a), 0) AS actual_wait_seconds, sum(s * s) / nullif(2 * sum(s), 0) AS scheduled_wait_seconds
+FROM gaps WHERE a IS NOT NULL OR s IS NOT NULL GROUP BY route_id, day_type, hour_bucket
+"""
+
 
 def last_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stop event per trip, stop and service date, as last reported."""
@@ -105,3 +120,8 @@ def event_weighted_scores(spark: SparkSession, tables_dir: str, output_root: str
     path = f"{output_root or fresh_folder(spark, 'silver')}/polled_stop_events"
     write_layer(polled_stop_events(spark, tables_dir), path)
     return arrivals.event_weighted_scores(read_layer(spark, path))
+
+
+def route_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long riders really wait for each route, against the timetable."""
+    return arrivals.route_wait_times(last_reports(spark, tables_dir))

@@ -130,3 +130,31 @@ def event_weighted_scores(events: DataFrame, settings: Settings = DEFAULTS) -> D
             F.coalesce("event_rows", F.lit(0)).cast("bigint").alias("event_rows"),
         )
     )
+
+
+def route_wait_times(arrivals: DataFrame) -> DataFrame:
+    """How long riders who come at random wait for each route, per day type and
+    hour bucket: by the gaps between arrivals as they happened (``actual_``) and
+    as timetabled (``scheduled_``).
+
+    A gap lies between two arrivals (see ``last_reports``) of one route at one stop
+    and date, and counts for the later one. Long gaps weigh more, as more riders
+    come in them: the mean wait is sum(gap^2) / (2 * sum(gap)), or NULL without
+    gaps or when all are 0. Arrivals without a stop, date or timetabled time are
+    left out. A window holds one route's arrivals at one stop on one date."""
+    times = {"actual": F.col("scheduled_arrival_unix") + F.col("delay_seconds"), "scheduled": F.col("scheduled_arrival_unix")}
+    stop = Window.partitionBy("route_id", "stop_id", "service_date")
+    gaps = arrivals.dropna(subset=["stop_id", "service_date", "scheduled_arrival_unix"]).select(
+        "route_id",
+        *BUCKET,
+        *[(time - F.lag(time).over(stop.orderBy(time, "trip_id"))).alias(kind) for kind, time in times.items()],
+    )
+    waits = [
+        F.try_divide(F.sum(F.col(kind) * F.col(kind)), 2 * F.sum(kind)).cast("double").alias(f"{kind}_wait_seconds")
+        for kind in times
+    ]
+    return (
+        gaps.where("actual IS NOT NULL OR scheduled IS NOT NULL")
+        .groupBy("route_id", *BUCKET)
+        .agg(*[F.count(kind).alias(f"{kind}_gaps") for kind in times], *waits)
+    )

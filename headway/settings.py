@@ -21,6 +21,9 @@ class Settings:
     arrivals_grace_seconds: int = 60
     due_within_seconds: int = 30
     on_time_label_seconds: int = 60
+    poll_seconds: int = 180
+    sighting_seconds: int = 900
+    sighting_metres: int = 200
     batch_tz: str = "UTC"
     local_tz: str = "Europe/Dublin"
 

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from headway.jobs import arrivals, coverage, events, live, reports, scores, serving, timetable
+from headway.jobs import arrivals, coverage, events, live, monitoring, reports, scores, serving, timetable
 
 from .compare import TABLES, assert_same_rows
 
@@ -53,6 +53,10 @@ PAIRS = {
     "delay_by_segment": (arrivals.delay_by_segment, arrivals.DELAY_BY_SEGMENT_SQL),
     "prediction_accuracy": (arrivals.prediction_accuracy, arrivals.PREDICTION_ACCURACY_SQL),
     "event_weighted_scores": (arrivals.event_weighted_scores, arrivals.EVENT_WEIGHTED_SCORES_SQL),
+    "route_wait_times": (arrivals.route_wait_times, arrivals.ROUTE_WAIT_TIMES_SQL),
+    "feed_health": (monitoring.feed_health, monitoring.FEED_HEALTH_SQL),
+    "ghost_trips": (monitoring.ghost_trips, monitoring.GHOST_TRIPS_SQL),
+    "gps_arrivals": (monitoring.gps_arrivals, monitoring.GPS_ARRIVALS_SQL),
     "unreported_trips": (coverage.unreported_trips, coverage.UNREPORTED_TRIPS_SQL),
     "timetable_changes": (coverage.timetable_changes, coverage.TIMETABLE_CHANGES_SQL),
     "serve_stored_scores": (serving.serve_stored_scores, serving.SERVED_ANSWERS_SQL),
