@@ -1,15 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to lines of text, one for each block. Menus, adverts and
-other furniture weigh nothing; so does everything outside the article, where a
-page marks one. Summed over a sliding window of lines, the weights first surge
-where the article begins and last dive where it ends. All text with weight
-between is kept.
+Markup is stripped to lines of text, one for each block. Tags and names of
+elements tell menus, adverts and other furniture, but not against the text: an
+element that holds most of the page is no furniture, and an article that is marked
+counts only if no larger text stands beside it. Without such an article, text
+lengths are summed over a sliding window of lines. They surge where the article
+begins and dive where it ends, and all text between is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -18,8 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Lines that the sliding window spans.
+# Lines that the sliding window spans, and the characters in it from which on it is inside an article.
 WINDOW_LINES = 3
+SURGE_CHARS = 40
+# Characters that make a text long enough to speak against a tag or name.
+LONG_CHARS = 200
 
 # Elements whose content is no text of the page. What a head may hold is among
 # them, so it needs no end tag: its first other element or text is the page's.
@@ -33,13 +38,25 @@ _INLINE = frozenset(
 )
 # Elements that never hold others.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in classes, ids and roles that name furniture.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter "
-    "notice notices pagination popup promo promoted related replies search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in classes, ids and roles that name reader comments and other furniture.
+_COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices pagination "
+    "popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
+# Words that end only names of furniture, whatever comes before.
+_SURE_ENDS = frozenset("ad ads comments footer nav sidebar".split())
+# Words beside them in compound names: what the furniture belongs to, and its part, holder or place.
+_OWNERS = frozenset("article blog main page post site story".split())
+_HOLDERS = frozenset(
+    "area articles bar block body bottom box button buttons container content form group icons inner item items label left "
+    "link links list media message mobile overlay panel posts primary respond right row secondary section signup slot "
+    "sticky stories text thread top unit wrap wrapper".split()
+)
+# What may stand between the links of a menu.
+_SEPARATORS = " \t\r\n\f\xa0|/\\>»·•-–—,"
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<hidden>" + "|".join(_HIDDEN) + r")\b[^>]*(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -53,47 +70,84 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Line:
-    """One block of text, where it stands, and how much of it is links."""
+    """One block of text, the innermost furniture around it (or None), whether it
+    stands in a marked article or a first-level heading, and how much of it is
+    outside links."""
 
     text: str
-    furniture: bool
+    furniture: int | None
     article: bool
-    linked: int
+    heading: bool
+    plain: int
+
+
+@dataclass
+class Furniture:
+    """An element that looks like furniture, by its tag or names, and the one around it."""
+
+    around: int | None
+    form: bool
+    comments: bool
+
+
+@dataclass
+class Page:
+    """A page's lines and furniture in order, and whether it marks an article outside all furniture."""
+
+    lines: list[Line]
+    furniture: list[Furniture]
+    marks_article: bool
 
 
-def _names_furniture(rest: str) -> bool:
+def _furniture_word(rest: str) -> str | None:
+    """The word by which an element's names call it furniture. In a compound name
+    every other word must tell its owner or holder, so ``share-buttons`` is
+    furniture, and ``share-price`` and ``search-page`` aren't."""
     for found in _NAMES.finditer(rest):
         for name in (found[1] or found[2] or found[3] or "").lower().split():
-            if name in _FURNITURE_NAMES or name == "header" or name.endswith(("-ad", "-ads", "_ad", "-comments")):
-                return True
-            if re.split("[-_]+", name)[0] in _FURNITURE_NAMES:
-                return True
-    return False
+            *first, last = re.split("[-_]+", name.strip("-_"))
+            word = next((one for one in (*first, last) if one in _FURNITURE_NAMES), None)
+            told = all(one in _FURNITURE_NAMES | _OWNERS | _HOLDERS for one in first)
+            if word and (last in _SURE_ENDS or (told and (last in _FURNITURE_NAMES | _HOLDERS or last.isdigit()))):
+                return word
+            if name in ("header", "page-header", "site-header"):
+                return name
+    return None
 
 
-def page_lines(html: str) -> list[Line]:
+def read_page(html: str) -> Page:
     """The blocks of a page in order, with references decoded and white space
     turned into single spaces. Unclosed and misplaced tags are tolerated."""
-    lines: list[Line] = []
-    open_elements: list[tuple[str, bool, bool]] = []
-    furniture = article = False
+    page = Page([], [], False)
+    open_elements: list[tuple[str, int | None, bool]] = []
+    inside: int | None = None
+    paragraph: int | None = None
+    article = heading = in_link = False
     parts: list[str] = []
-    linked = in_link = 0
+    plain = 0
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal plain
         text = " ".join("".join(parts).split())
         if text:
-            lines.append(Line(text, furniture, article, linked))
+            page.lines.append(Line(text, inside if paragraph is None else paragraph, article, heading, min(plain, len(text))))
         parts.clear()
-        linked = 0
+        plain = 0
 
     def add(raw: str) -> None:
-        nonlocal linked
+        nonlocal plain
         if raw:
             text = unescape(raw)
             parts.append(text)
-            linked += len(text.strip()) if in_link else 0
+            plain += len(text) if not in_link and text.strip(_SEPARATORS) else 0
+
+    def furniture(tag: str, rest: str) -> int | None:
+        """The element's place among the furniture, if it looks like some."""
+        word = None if tag in ("html", "head", "body", "article", "main") and not article else _furniture_word(rest)
+        if word or (tag in _FURNITURE and not (tag == "header" and article)):
+            page.furniture.append(Furniture(inside, tag == "form" and not word, word in _COMMENT_NAMES))
+            return len(page.furniture) - 1
+        return inside
 
     place = 0
     for found in _PART.finditer(html):
@@ -103,43 +157,79 @@ def page_lines(html: str) -> list[Line]:
         if not tag:
             continue
         if tag == "a":
-            in_link = 0 if found["close"] else 1
-        if tag in _INLINE and (found["close"] or not _names_furniture(found["rest"])):
+            in_link = not found["close"]
+        if tag in _INLINE and (found["close"] or not _furniture_word(found["rest"])):
             if not (found["close"] and any(one[0] == tag for one in open_elements)):
                 continue
         end_line()
+        if tag not in _VOID:
+            paragraph = None
+        if tag == "h1":
+            heading = not found["close"]
         if found["close"]:
             names = [one[0] for one in open_elements]
             if tag in names:
-                _, furniture, article = open_elements[len(names) - 1 - names[::-1].index(tag)]
-                del open_elements[len(names) - 1 - names[::-1].index(tag) :]
-        elif tag not in _VOID and tag != "p" and not found["rest"].endswith("/"):
-            open_elements.append((tag, furniture, article))
+                outermost = len(names) - 1 - names[::-1].index(tag)
+                _, inside, article = open_elements[outermost]
+                del open_elements[outermost:]
+        elif tag == "p":
+            paragraph = furniture(tag, found["rest"])
+        elif tag not in _VOID and not found["rest"].endswith("/"):
+            open_elements.append((tag, inside, article))
+            inside = furniture(tag, found["rest"])
             if tag in ("article", "main"):
                 article = True
-            elif tag not in ("html", "head", "body"):
-                furniture = furniture or tag in _FURNITURE or _names_furniture(found["rest"])
+                page.marks_article = page.marks_article or inside is None
     add(html[place:])
     end_line()
-    return lines
+    return page
+
+
+def content_lines(page: Page) -> list[Line]:
+    """The lines outside furniture.
+
+    An element that holds most of the page's text is taken for its body, unless
+    an article is marked elsewhere: a form if all other text is less, anything else
+    but reader comments if its text is long and more than half of all."""
+    held = Counter[int | None]()
+    for line in page.lines:
+        held[line.furniture] += line.plain
+    total = held.total()
+    hidden = [True] * len(page.furniture)
+    for k in reversed(range(len(hidden))):
+        one = page.furniture[k]
+        most = held[k] > held[None] if one.form else held[k] >= LONG_CHARS and 2 * held[k] > total and not one.comments
+        if most and not page.marks_article:
+            hidden[k] = False
+            held[one.around] += held[k]
+    for k, one in enumerate(page.furniture):
+        hidden[k] = hidden[k] or (one.around is not None and hidden[one.around])
+    return [line for line in page.lines if line.furniture is None or not hidden[line.furniture]]
+
+
+def between_surge_and_dive(lines: list[Line]) -> list[Line]:
+    """The lines from the first to the last window that holds as much text as an
+    article does; on a page with little text, a quarter of its fullest window. A
+    first-level heading before the surge belongs to the article."""
+    if not lines:
+        return []
+    lengths = np.array([len(line.text) for line in lines])
+    sums = np.convolve(lengths, np.ones(WINDOW_LINES, dtype=int))
+    full = np.flatnonzero(sums >= min(SURGE_CHARS, sums.max() / 4))
+    headings = [k for k in range(full[0] + 1) if lines[k].heading]
+    start = headings[-1] if headings else max(full[0] - WINDOW_LINES + 1, 0)
+    return lines[start : full[-1] + 1]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one text, its blocks joined by spaces."""
-    lines = page_lines(html or "")
-    if not lines:
-        return ""
-    marked = any(line.article and not line.furniture for line in lines)
-    weights = np.array(
-        [
-            0 if line.furniture or (marked and not line.article) or (not marked and 2 * line.linked > len(line.text))
-            else len(line.text)
-            for line in lines
-        ]
-    )
-    # Window sums over the lines up to each one; the first surge leaves zero, the last dive returns to it.
-    inside = np.flatnonzero(np.convolve(weights, np.ones(WINDOW_LINES, dtype=int))[: len(lines)])
-    return " ".join(lines[k].text for k in range(inside[0], inside[-1] + 1) if weights[k]) if len(inside) else ""
+    content = content_lines(read_page(html or ""))
+    marked = [line for line in content if line.article]
+    found = between_surge_and_dive([line for line in content if line.article or line.plain])
+    beside = sum(len(line.text) for line in found if not line.article)
+    if marked and beside < max(LONG_CHARS, sum(len(line.text) for line in marked)):
+        found = marked
+    return " ".join(line.text for line in found)
 
 
 def extract_main_text(

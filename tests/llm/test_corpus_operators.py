@@ -234,6 +234,41 @@ def test_main_text_keeps_a_short_end_after_adverts():
     assert main_text(page) == "A long story. " * 20 + "The end."
 
 
+STORY = " ".join(["The long story goes on for a while and tells what happened in town."] * 5)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<form action=x><nav><a href=a>Home</a></nav><h1>Head</h1><p>{STORY}</p><p>End.</p><footer>Foot</footer></form>", f"Head {STORY} End."),
+        (f"<div class=search-page><h1>Head</h1><p>{STORY}</p></div>", f"Head {STORY}"),
+        (f"<h1>Head</h1><p>{STORY}</p><p>{STORY}</p><article><p>A teaser.</p></article>", f"Head {STORY} {STORY} A teaser."),
+        (f"<article><header><h1>Head</h1></header><p>{STORY}</p></article>", f"Head {STORY}"),
+        (f"<article><p>{STORY}</p><div class=share-price>The price rose.</div></article>", f"{STORY} The price rose."),
+        (f"<p>{STORY}</p><p>Read <a href=x>the whole report of the committee</a>.</p>", f"{STORY} Read the whole report of the committee."),
+        (f"<article><p>Short.</p></article><section class=comments><p>{STORY}</p></section>", "Short."),
+        (f"<p>{STORY}</p><ol class=comment-list><li><article class=comment>I disagree.</article></ol>", STORY),
+        (f"<article><p>{STORY}</p><p class=ad>Buy<br>now</p><p>End.</p></article>", f"{STORY} End."),
+        (f"<div class=widget><p>{STORY}</p></div><footer>Foot</footer>", STORY),
+        ("<nav><a href=a>Home</a></nav><article></article><footer>All rights are reserved.</footer>", ""),
+    ],
+)
+def test_tags_and_names_do_not_speak_against_the_text(html, text):
+    assert main_text(html) == text
+
+
+def test_text_surges_and_dives_around_an_unmarked_article():
+    menu, end = ("".join(f"<div>{word}</div>" for word in words.split()) for words in ("Home News Shop Jobs", "Terms Imprint Help Jobs"))
+    page = f"{menu}<h1>Head</h1><div>Monday</div><div>{STORY}</div><div>More.</div><div>{STORY}</div><div>It ended.</div><div>Well.</div>{end}"
+    assert main_text(page) == f"Head Monday {STORY} More. {STORY} It ended. Well."
+    assert main_text(page.replace("h1", "h2")) == f"Head Monday {STORY} More. {STORY} It ended. Well."
+
+
+def test_a_very_long_page_keeps_its_whole_text():
+    paragraphs = [f"Paragraph {k} of a very long page." for k in range(50_000)]
+    assert main_text("<div>" + "".join(f"<p>{one}" for one in paragraphs)) == " ".join(paragraphs)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = []
