@@ -234,6 +234,45 @@ def test_main_text_keeps_a_short_end_after_adverts():
     assert main_text(page) == "A long story. " * 20 + "The end."
 
 
+def gnu_notice(kind, version):
+    return (
+        f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+        f"License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any "
+        "later version."
+    )
+
+
+def test_related_licences_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    isc, two, three = (next(text for name, text in TEMPLATES if name == one) for one in ("ISC", "BSD-2-Clause", "BSD-3-Clause"))
+    wanted = [
+        (gnu_notice("", "2"), "GPL-2.0"),
+        (gnu_notice("", "3.0"), "GPL-3.0"),
+        (gnu_notice("Lesser ", "2.1"), "LGPL-2.1"),
+        (gnu_notice("Lesser ", "3"), "LGPL-3.0"),
+        (gnu_notice("Affero ", "3"), "AGPL-3.0"),
+        (gnu_notice("Affero ", "1"), None),
+        (commons.format("-NonCommercial 4.0 International"), "CC-BY-NC-4.0"),
+        (commons.format("-NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND-4.0"),
+        (commons.format("-ShareAlike 4.0 International"), "CC-BY-SA-4.0"),
+        (commons.format(" 3.0 Unported"), "CC-BY-3.0"),
+        (commons.format(" 1.0 Generic"), None),
+        (isc, "ISC"),
+        (two, "BSD-2-Clause"),
+        (three, "BSD-3-Clause"),
+        ("This project is not licensed under the terms of the MIT license.", None),
+        ("It was never released under the MIT License.", None),
+    ]
+    found = scan_licences(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(wanted)], "doc_id long, text string"))
+    assert {(row["doc_id"], row["licence"]) for row in found.collect()} == {(k, name) for k, (_, name) in enumerate(wanted) if name}
+
+
+def test_every_statement_of_a_long_text_counts(spark):
+    held = [(1, "Released under the MIT License. " * 4000 + "Licensed under CC BY 4.0.")]
+    found = scan_licences(spark.createDataFrame(held, "doc_id long, text string")).collect()
+    assert {(row["licence"], row["statements"]) for row in found} == {("MIT", 4000), ("CC-BY-4.0", 1)}
+
+
 STORY = " ".join(["The long story goes on for a while and tells what happened in town."] * 5)
 
 
