@@ -25,6 +25,13 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def cuts_word(text: str, place: int) -> bool:
+    """Whether a word or number goes on across ``place``. Scripts without case may
+    write words without spaces, so their letters don't count."""
+    around = text[max(place - 1, 0) : place + 1]
+    return 0 < place < len(text) and all(letter.islower() or letter.isdigit() for letter in around)
+
+
 class Item:
     """One benchmark text, ready for comparison."""
 
@@ -98,6 +105,8 @@ class ItemSearch:
                 known = found.get(item.number)
                 if (k, start) in compared or known and known[0] == 0:
                     continue
+                if not item.budget and (cuts_word(body, start) or cuts_word(body, end + 1)):
+                    continue
                 compared.add((k, start))
                 low = max(0, start - item.budget)
                 edits, stop = item.closest(body[low : start + len(item.text) + item.budget])
@@ -129,8 +138,8 @@ def find_leaks(
 
     An item is found where some part of the document differs from it by at most
     ``percent`` of its characters in edits, ignoring case and the kind and
-    amount of white space. The closest place is told, one row per document row
-    and item. Documents without a hit have no row, nor do NULL or empty texts;
+    amount of white space. Items too short for any edit must stand as whole words.
+    The closest place is told, one row per document row and item. Documents without a hit have no row, nor do NULL or empty texts;
     items that are NULL or empty match nothing. Item ids are integers.
     """
     kind = docs.schema[id_col].dataType.simpleString()
