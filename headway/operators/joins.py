@@ -1,33 +1,28 @@
-"""Dimension joins with skew-safe keys. The planner picks each join by size."""
+"""Dimension joins. The planner picks each join by size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Observations whose stop sequence is unknown can never match the timetable;
-# they are spread over this many negative join keys instead of all hashing to
-# the single partition that owns NULL.
-NULL_KEY_SPREAD = 1024
-
-
-def _sequence_key(stop_sequence: Column, spread: Column) -> Column:
-    return F.coalesce(stop_sequence, F.lit(-1) - F.pmod(spread, F.lit(NULL_KEY_SPREAD)))
-
 
 def attach_stop_times(obs: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Adds the timetabled ``arrival_seconds`` by trip and stop sequence,
     keeping unmatched observations. Repeated timetable keys multiply rows and a
-    NULL sequence matches nothing."""
-    spread = F.xxhash64("trip_id", "stop_id", "feed_timestamp", "observed_time_unix", "delay_seconds")
-    left = obs.withColumn("_seq_key", _sequence_key(F.col("stop_sequence"), spread))
+    NULL sequence matches nothing.
+
+    The trip alone is the join key, and its few stops are compared by sequence.
+    So observations that were joined by trip before are not moved again, and
+    unknown sequences need no partition of their own."""
     right = stop_times.filter(F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull()).select(
         F.col("trip_id").alias("_st_trip_id"),
         F.col("stop_sequence").alias("_st_seq"),
         "arrival_seconds",
     )
-    cond = (F.col("trip_id") == F.col("_st_trip_id")) & (F.col("_seq_key") == F.col("_st_seq"))
-    return left.join(right, cond, "left").drop("_seq_key", "_st_trip_id", "_st_seq")
+    # Written as an equality, the sequence would become part of the key.
+    same_stop = F.col("stop_sequence").between(F.col("_st_seq"), F.col("_st_seq"))
+    cond = (F.col("trip_id") == F.col("_st_trip_id")) & same_stop
+    return obs.join(right, cond, "left").drop("_st_trip_id", "_st_seq")
 
 
 def service_days(trips: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.text import integer_text
@@ -16,6 +16,63 @@ def identified_observations(bronze: DataFrame) -> DataFrame:
     return bronze.filter(trip.getField("route_id").isNotNull() & trip.getField("trip_id").isNotNull())
 
 
+def _delay(update: Column) -> Column:
+    """A stop-time update's delay at arrival, else at departure."""
+    return F.coalesce(update["arrival"]["delay"], update["departure"]["delay"]).cast("int")
+
+
+def _time(update: Column) -> Column:
+    """A stop-time update's observed time at arrival, else at departure."""
+    return integer_text(F.coalesce(update["arrival"]["time"], update["departure"]["time"]))
+
+
+def _plausible(delay: Column, settings: Settings) -> Column:
+    return (delay > settings.min_delay_exclusive) & (delay < settings.max_delay_exclusive)
+
+
+def trip_reports(bronze: DataFrame, carry: tuple[str, ...] = (), settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per identified trip update with its plausible delays, each
+    attribute of its stops in an array of its own: ``delays, stop_ids, sequences,
+    times``. ``split_reports`` turns it into rows per stop.
+
+    Joins by trip move this form, a fraction of the size of the nested payload
+    and of one row per stop, and only the arrays that are read later."""
+    kept = F.filter("trip_update.stop_time_update", lambda u: _plausible(_delay(u), settings))
+    rows = identified_observations(bronze).select(
+        integer_text(F.col("feed_timestamp")).alias("feed_timestamp"),
+        F.col("trip_update.trip.route_id").alias("route_id"),
+        F.col("trip_update.trip.trip_id").alias("trip_id"),
+        F.col("trip_update.trip.start_date").alias("service_date"),
+        kept.alias("kept"),
+        *carry,
+    )
+    return rows.where(F.size("kept") > 0).select(
+        "feed_timestamp",
+        "route_id",
+        "trip_id",
+        "service_date",
+        F.transform("kept", _delay).alias("delays"),
+        F.col("kept.stop_id").alias("stop_ids"),
+        F.transform("kept", lambda u: u["stop_sequence"].cast("int")).alias("sequences"),
+        F.transform("kept", _time).alias("times"),
+        *carry,
+    )
+
+
+def split_reports(reports: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``stop_observations`` from those of ``trip_reports``."""
+    trip = ("feed_timestamp", "route_id", "trip_id", "service_date")
+    rows = reports.select(*trip, "stop_ids", "sequences", "times", *carry, F.posexplode("delays").alias("_at", "delay_seconds"))
+    return rows.select(
+        *trip,
+        F.get("stop_ids", F.col("_at")).alias("stop_id"),
+        F.get("sequences", F.col("_at")).alias("stop_sequence"),
+        "delay_seconds",
+        F.get("times", F.col("_at")).alias("observed_time_unix"),
+        *carry,
+    )
+
+
 def stop_observations(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per stop-time update of an identified trip.
 
@@ -39,8 +96,8 @@ def stop_observations(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         "service_date",
         F.col("u.stop_id").alias("stop_id"),
         F.col("u.stop_sequence").cast("int").alias("stop_sequence"),
-        F.coalesce(F.col("u.arrival.delay"), F.col("u.departure.delay")).cast("int").alias("delay_seconds"),
-        integer_text(F.coalesce(F.col("u.arrival.time"), F.col("u.departure.time"))).alias("observed_time_unix"),
+        _delay(F.col("u")).alias("delay_seconds"),
+        _time(F.col("u")).alias("observed_time_unix"),
         *carry,
     )
 
@@ -73,5 +130,4 @@ def implausible_trips(observations: DataFrame, settings: Settings = DEFAULTS) ->
 
 def plausible_delays(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps non-NULL delays strictly between the configured bounds."""
-    d = F.col("delay_seconds")
-    return df.filter((d > settings.min_delay_exclusive) & (d < settings.max_delay_exclusive))
+    return df.filter(_plausible(F.col("delay_seconds"), settings))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.functions.time_buckets import day_type_from_flags, hour_bucket
 from headway.functions.timetable import service_day_start
 from headway.operators.joins import attach_service, attach_stop_times
-from headway.operators.observations import identified_observations, plausible_delays, stop_observations
+from headway.operators.observations import split_reports, trip_reports
 from headway.settings import DEFAULTS, Settings
 from headway.sources.timetable import Timetable
 
@@ -37,17 +37,15 @@ def stop_events(
     """The silver table from bronze trip updates and one timetable snapshot,
     with the columns of ``bronze`` named in ``carry``.
 
-    Service days depend on the trip only, so they are joined before trip updates
-    are split into stops. Implausible and missing delays are dropped before stop
-    times are joined. The scheduled arrival is midnight of the service date in
+    Implausible and missing delays are dropped first. Service days depend on the
+    trip only, so they are joined before trip updates are split into stops. The scheduled arrival is midnight of the service date in
     ``tz`` plus the timetabled clock time; the observed arrival is the feed's own
     time, else the scheduled arrival plus the delay. Day type comes from the
     calendar flags and the hour bucket from the observed arrival's hour in ``tz``.
     Nothing is deduplicated: a stop reported in twenty polls counts twenty times."""
     tz = tz or settings.batch_tz
-    identified = identified_observations(bronze).withColumn("trip_id", F.col("trip_update.trip.trip_id"))
-    with_days = attach_service(identified, timetable.trips(), timetable.calendar())
-    observed = plausible_delays(stop_observations(with_days, ("saturday", "sunday", *carry)), settings)
+    with_days = attach_service(trip_reports(bronze, carry, settings), timetable.trips(), timetable.calendar())
+    observed = split_reports(with_days, ("saturday", "sunday", *carry))
     with_times = attach_stop_times(observed, timetable.stop_times())
     scheduled = service_day_start(F.col("service_date"), tz) + F.col("arrival_seconds")
     return (

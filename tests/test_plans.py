@@ -1,6 +1,15 @@
 """Plan shape: native expressions only, broadcast dimensions, pushed filters."""
 
-from headway.jobs import events, scores
+import re
+
+import pytest
+
+from headway.jobs import arrivals, events, reports, scores
+
+# Queries on stop events, each as a function of the session and the tables' folder.
+ON_STOP_EVENTS = [
+    reports.delay_distribution,
+]
 
 
 def plan_text(df) -> str:
@@ -22,3 +31,15 @@ def test_route_scores_shuffle_once_and_push_filters(spark, sf001):
     assert final.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in text
     assert "EqualTo(snapshot_id," in text
+
+
+@pytest.mark.parametrize("query", ON_STOP_EVENTS, ids=lambda query: query.__name__)
+def test_trip_updates_are_moved_before_they_are_split_into_stops(spark, sf001, query):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(query(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in text and "Generate" in text
+    assert not re.search(r"Exchange [^\n]*\n(?:[^\n]*[-+] (?:\*\(\d+\) )?(?:Project|Filter) [^\n]*\n)*[^\n]*[-+] (?:\*\(\d+\) )?Generate ", text)
