@@ -9,6 +9,7 @@ from headway.jobs import arrivals, events, reports, scores
 # Queries on stop events, each as a function of the session and the tables' folder.
 ON_STOP_EVENTS = [
     reports.delay_distribution,
+    events.silver_stop_events,
 ]
 
 
