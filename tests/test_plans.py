@@ -10,6 +10,7 @@ from headway.jobs import arrivals, events, reports, scores
 ON_STOP_EVENTS = [
     reports.delay_distribution,
     events.silver_stop_events,
+    events.polled_stop_events,
 ]
 
 
