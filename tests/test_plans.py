@@ -11,6 +11,7 @@ ON_STOP_EVENTS = [
     reports.delay_distribution,
     events.silver_stop_events,
     events.polled_stop_events,
+    arrivals.delay_by_segment,
 ]
 
 
