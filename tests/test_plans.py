@@ -12,6 +12,7 @@ ON_STOP_EVENTS = [
     events.silver_stop_events,
     events.polled_stop_events,
     arrivals.delay_by_segment,
+    scores.gold_route_reliability,
 ]
 
 
