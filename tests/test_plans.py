@@ -13,6 +13,7 @@ ON_STOP_EVENTS = [
     events.polled_stop_events,
     arrivals.delay_by_segment,
     scores.gold_route_reliability,
+    arrivals.route_wait_times,
 ]
 
 
