@@ -14,6 +14,7 @@ ON_STOP_EVENTS = [
     arrivals.delay_by_segment,
     scores.gold_route_reliability,
     arrivals.route_wait_times,
+    arrivals.last_reports,
 ]
 
 
