@@ -15,6 +15,7 @@ ON_STOP_EVENTS = [
     scores.gold_route_reliability,
     arrivals.route_wait_times,
     arrivals.last_reports,
+    reports.route_delay_profile,
 ]
 
 
