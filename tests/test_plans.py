@@ -16,6 +16,7 @@ ON_STOP_EVENTS = [
     arrivals.route_wait_times,
     arrivals.last_reports,
     reports.route_delay_profile,
+    scores.gold_stop_reliability,
 ]
 
 
