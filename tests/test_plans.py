@@ -17,6 +17,7 @@ ON_STOP_EVENTS = [
     arrivals.last_reports,
     reports.route_delay_profile,
     scores.gold_stop_reliability,
+    reports.stop_profiles,
 ]
 
 
