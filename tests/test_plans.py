@@ -18,6 +18,7 @@ ON_STOP_EVENTS = [
     reports.route_delay_profile,
     scores.gold_stop_reliability,
     reports.stop_profiles,
+    reports.stop_score_bands,
 ]
 
 
