@@ -19,6 +19,7 @@ ON_STOP_EVENTS = [
     scores.gold_stop_reliability,
     reports.stop_profiles,
     reports.stop_score_bands,
+    reports.least_reliable_stops,
 ]
 
 
