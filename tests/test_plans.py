@@ -20,6 +20,7 @@ ON_STOP_EVENTS = [
     reports.stop_profiles,
     reports.stop_score_bands,
     reports.least_reliable_stops,
+    reports.most_reliable_stops,
 ]
 
 
