@@ -21,6 +21,7 @@ ON_STOP_EVENTS = [
     reports.stop_score_bands,
     reports.least_reliable_stops,
     reports.most_reliable_stops,
+    reports.stop_score_distribution,
 ]
 
 
