@@ -52,6 +52,26 @@ def test_landing_round_trip_and_poll_overwrite(spark, sf001, scratch):
     assert len(summary) == 40 and sorted(summary.values())[0] == 0
 
 
+def test_landing_groups_each_file_once_into_compressed_documents(spark, scratch):
+    # Made-up polls: one with two entities, one without any; a third file's entity is not asked for.
+    files = spark.createDataFrame(
+        [("a", "trip_updates", 60, ("59",)), ("b", "vehicle_positions", 120, (None,))],
+        "file_path string, feed_type string, poll_time bigint, header struct<timestamp: string>",
+    )
+    ids = spark.createDataFrame([("a", "1"), ("a", "1"), ("c", "2")], "file_path string, id string")
+    updates = ids.select("file_path", F.struct("id", F.lit(None).cast(schemas.TRIP_UPDATE).alias("trip_update")).alias("entity"))
+    vehicles = ids.where("false").select("file_path", F.struct("id", F.lit(None).cast(schemas.VEHICLE).alias("vehicle")).alias("entity"))
+    docs = snapshot_documents(files, updates, vehicles)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "LeftOuter" not in plan
+    root = os.path.join(scratch, "landing")
+    land_snapshots(docs, root)
+    landed = [name for _, _, names in os.walk(root) for name in names if name.startswith("part-")]
+    assert len(landed) == 2 and all(name.endswith(".json.gz") for name in landed)
+    found = {(r.feed_type, r.poll_time, r.feed_timestamp, r.entity_count) for r in landed_summary(read_snapshots(spark, root)).collect()}
+    assert found == {("trip_updates", 60, "59", 2), ("vehicle_positions", 120, None, 0)}
+
+
 def test_csv_export_keeps_awkward_names(spark, scratch):
     # Made-up stop rows with commas, quotes, padding, non-ASCII letters, NULLs and a leading-zero id.
     rows = [
