@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from headway import schemas
 from headway.jobs import scores, storage
@@ -12,10 +13,16 @@ from headway.sinks.files import export_scores_csv, land_snapshots, snapshot_docu
 from headway.sources.feeds import read_snapshots
 from headway.sources.layers import read_layer, read_scores_csv
 from headway.sources.tables import LandedTables
+from headway.streaming.sources import each_poll_once
 
 from .compare import spark_rows
 
 
+def _row_type(payload, kind):
+    entity = StructType([StructField("id", StringType()), StructField(payload, kind)])
+    return StructType([StructField("file_path", StringType()), StructField("entity", entity)])
+
+
 def test_nightly_run_is_idempotent_and_stages_rerun_alone(spark, sf001, scratch):
     root = os.path.join(scratch, "nightly")
     first = {r.stage: (r.row_count, r.confident_rows) for r in storage.nightly_scoring_run(spark, sf001, output_root=root).collect()}
@@ -72,6 +79,29 @@ def test_landing_groups_each_file_once_into_compressed_documents(spark, scratch)
     assert found == {("trip_updates", 60, "59", 2), ("vehicle_positions", 120, None, 0)}
 
 
+def test_documents_move_as_text_and_lose_nothing(spark):
+    # Made-up entities with quotes, line ends, brackets, missing and empty parts, and positions that are no numbers.
+    files = spark.createDataFrame(
+        [("a", "trip_updates", 60, ("59",)), ("b", "vehicle_positions", 120, (None,)), ("c", "trip_updates", 180, None)],
+        "file_path string, feed_type string, poll_time bigint, header struct<timestamp: string>",
+    )
+    stop = (0, 'x "y"\n],[', (None, " 07"), (None, None))
+    updates = spark.createDataFrame(
+        [("a", ("", (("T", None, ""), [stop, None]))), ("a", ("2", (None, []))), ("a", (None, None)), ("a", (None, None))],
+        _row_type("trip_update", schemas.TRIP_UPDATE),
+    )
+    vehicles = spark.createDataFrame([("b", ("é", (None, ("V",), (float("nan"), 1e-05, -0.0, float("-inf")), "9")))], _row_type("vehicle", schemas.VEHICLE))
+    docs = snapshot_documents(files, updates, vehicles).cache()
+    for file, rows, payload in (("trip_updates", updates, "trip_update"), ("vehicle_positions", vehicles, "vehicle")):
+        found = docs.where(F.col("feed_type") == file).select(F.explode("entity").alias("e")).select("e.id", f"e.{payload}")
+        assert spark_rows(found) == spark_rows(rows.select("entity.id", f"entity.{payload}"))
+    for moved in (snapshot_documents(files, updates, vehicles), each_poll_once(docs.withColumn("source_file", F.col("run_timestamp")))):
+        plan = moved._jdf.queryExecution().analyzed().toString()
+        assert "to_json" in plan and "from_json" in plan
+    once = each_poll_once(docs.unionAll(docs).withColumn("source_file", F.col("run_timestamp"))).drop("source_file")
+    assert spark_rows(once) == spark_rows(docs)
+
+
 def test_csv_export_keeps_awkward_names(spark, scratch):
     # Made-up stop rows with commas, quotes, padding, non-ASCII letters, NULLs and a leading-zero id.
     rows = [
