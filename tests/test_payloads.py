@@ -3,10 +3,10 @@
 import io
 import zipfile
 
-from google.protobuf import json_format
+from google.protobuf import descriptor_pb2, json_format
 
 from headway.sources.archives import timetable_table, unpack_timetables
-from headway.sources.payloads import FEED_MESSAGE, decode_payloads, gtfs_realtime_descriptor_set, message_class
+from headway.sources.payloads import FEED_MESSAGE, decode_payloads, gtfs_realtime_descriptor_set, json_form, message_class
 
 
 def test_decode_keeps_presence_and_snake_case(spark):
@@ -32,6 +32,19 @@ def test_decode_keeps_presence_and_snake_case(spark):
     assert rows["b"].header is None and rows["b"].entity is None
 
 
+def test_messages_have_the_form_of_the_json_mapping():
+    cls = message_class(gtfs_realtime_descriptor_set(), FEED_MESSAGE)
+    # A made-up feed with unset, zero, empty, negative and quoted values.
+    stops = [{"arrival": {}, "departure": {"delay": -60, "time": -1}}, {"stop_sequence": 0, "stop_id": 'a "b"\n'}]
+    vehicle = {"position": {"latitude": 53.1, "speed": float("nan"), "odometer": 1e300}, "timestamp": 2**63}
+    feed = cls(entity=[{"id": "", "is_deleted": False, "trip_update": {"stop_time_update": stops}}, {"vehicle": vehicle}, {}])
+    # A type with repeated numbers, enums and options, which only the mapping itself can tell.
+    described = descriptor_pb2.FileDescriptorSet.FromString(gtfs_realtime_descriptor_set()).file[0]
+    described.public_dependency.extend([1, 2])
+    for message in (feed, cls(), described):
+        assert json_form(message.DESCRIPTOR)(message) == json_format.MessageToDict(message, preserving_proto_field_name=True)
+
+
 def test_unpack_keeps_only_expected_members(spark):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
