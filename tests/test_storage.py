@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from headway import schemas
+from headway.functions.packing import packed, packed_by, unpacked
 from headway.jobs import scores, storage
 from headway.jobs.storage import landed_summary
 from headway.plans.nightly import Layout
@@ -102,6 +103,22 @@ def test_documents_move_as_text_and_lose_nothing(spark):
     assert spark_rows(once) == spark_rows(docs)
 
 
+def test_documents_move_compressed(spark):
+    # Made-up polls of one trip, whose stops differ in their numbers only.
+    rows = [(f"{p}", (str(t), (("T", "R", "20251027"), [(n, "S", (p, "1"), None) for n in range(50)]))) for p in range(4) for t in range(20)]
+    updates = spark.createDataFrame(rows, _row_type("trip_update", schemas.TRIP_UPDATE)).coalesce(1)
+    texts = updates.select("file_path", F.to_json("entity").alias("entity"))
+    parts = packed_by(texts, "file_path", "entity")
+    size = lambda df: df.agg(F.sum(F.octet_length("entity"))).first()[0]
+    assert parts.count() == 4 and size(parts) * 8 < size(texts)
+    lists = parts.groupBy("file_path").agg(F.collect_list("entity").alias("entity"))
+    whole = texts.groupBy("file_path").agg(F.array_join(F.collect_list("entity"), ",").alias("entity"))
+    assert spark_rows(unpacked(lists, "entity")) == spark_rows(whole)
+    missing = whole.unionByName(whole.limit(1).withColumn("entity", F.lit(None).cast("string")))
+    assert size(packed(missing, "entity")) * 8 < size(missing)
+    assert spark_rows(unpacked(packed(missing, "entity"), "entity")) == spark_rows(missing)
+
+
 def test_csv_export_keeps_awkward_names(spark, scratch):
     # Made-up stop rows with commas, quotes, padding, non-ASCII letters, NULLs and a leading-zero id.
     rows = [
